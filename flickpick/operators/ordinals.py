@@ -23,7 +23,7 @@ _LOCAL_BITS = 33
 
 def with_ordinal(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str] = (),
                  name: str = "ordinal", unique: bool = False, seed: int = 17,
-                 num_partitions: int | None = None) -> DataFrame:
+                 num_partitions: int | None = None, total: str | None = None) -> DataFrame:
     """Add ``name``: 1-based position of each row in ``order_by`` within ``partition_by``.
 
     ``unique=True`` promises the order has no ties (for example it ends in a
@@ -31,6 +31,8 @@ def with_ordinal(df: DataFrame, order_by: Sequence[Column], partition_by: Sequen
     Otherwise ties (rows equal in the order) get distinct, arbitrary positions,
     and the tie-broken layout is checkpointed to the shared checkpoint folder so
     every later use sees the same positions even after an executor is lost.
+    ``total`` names an optional column holding the row count of the row's key
+    (of the whole input without ``partition_by``).
     """
     spark = df.sparkSession
     parts = num_partitions or shuffle_partitions(spark)
@@ -53,7 +55,11 @@ def with_ordinal(df: DataFrame, order_by: Sequence[Column], partition_by: Sequen
     before = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)
     stats = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    stats = stats.select("_pid", *partition_by, "_offset", "_first")
+    extra = []
+    if total:
+        stats = stats.withColumn(total, F.sum("_n").over(Window.partitionBy(*partition_by)))
+        extra = [total]
+    stats = stats.select("_pid", *partition_by, "_offset", "_first", *extra)
     joined = _null_safe_join(indexed, stats, ["_pid", *partition_by])
     out = joined.withColumn(name, (F.col("_offset") + F.col("_loc") - F.col("_first") + 1).cast("bigint"))
     drop = ["_pid", "_loc", "_offset", "_first"] + ([] if unique else ["_tie"])
