@@ -32,8 +32,22 @@ def recommend_popular(train: DataFrame, n: int = 10, users: DataFrame | None = N
     of ``train``; users without any rated item get the plain top ``n``.
     """
     pop = popularity if popularity is not None else item_popularity(train)
+    return recommend_from_ranks(pop, seen_items(train), n, users)
+
+
+def recommend_from_counts(counts: DataFrame, seen: DataFrame, n: int = 10,
+                          users: DataFrame | None = None) -> DataFrame:
+    """Popularity lists from per-item counts (item_id, n_ratings) and seen pairs."""
+    ranked = with_ordinal(counts.select("item_id", "n_ratings"),
+                          [F.col("n_ratings").desc(), F.col("item_id").asc()], name="rank", unique=True)
+    return recommend_from_ranks(ranked, seen, n, users)
+
+
+def recommend_from_ranks(pop: DataFrame, seen: DataFrame, n: int = 10,
+                         users: DataFrame | None = None) -> DataFrame:
+    """Popularity lists from ranked items (item_id, n_ratings, rank) and seen pairs."""
     pop = pop.select("item_id", "n_ratings", F.col("rank").alias("pop_rank"))
-    seen = seen_items(train)
+    seen = seen.select("user_id", "item_id")
     seen_ranked = seen.join(pop.select("item_id", "pop_rank"), "item_id").select("user_id", "pop_rank")
     per_user = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("_m"))
     if users is not None:
