@@ -83,10 +83,10 @@ def summarize(ratings: DataFrame, scope: str | None = None) -> DataFrame:
     return ratings.groupBy(scope).agg(*aggs)
 
 
-def approx_summarize(ratings: DataFrame, rsd: float = 0.004) -> DataFrame:
+def approx_summarize(ratings: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimates of distinct users and items, exact row count.
 
-    One pass with a fixed-size sketch per partition; ``rsd`` 0.004 keeps the
+    One pass with a fixed-size sketch per partition; ``rsd`` 0.005 keeps the
     estimates well inside 2% of the true counts.
     """
     return ratings.agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("n_users"),
