@@ -33,8 +33,10 @@ def rating_matrix(ratings: DataFrame, duplicates: str = "mean") -> DataFrame:
     message = F.concat(F.lit("repeated rating pair: user_id="), F.col("user_id").cast("string"),
                        F.lit(", item_id="), F.col("item_id").cast("string"),
                        F.lit(", rows="), F.col("n_ratings").cast("string"))
-    checked = F.when(F.col("n_ratings") > 1, F.raise_error(message)).otherwise(F.col("rating"))
-    return cells.select("user_id", "item_id", checked.cast("double").alias("rating"))
+    # A filter, not a projected column: column pruning cannot skip the check,
+    # so any action over the result fails on the first repeated pair.
+    single = F.when(F.col("n_ratings") > 1, F.raise_error(message)).otherwise(F.lit(True)).cast("boolean")
+    return cells.where(single).select("user_id", "item_id", F.col("rating").cast("double").alias("rating"))
 
 
 def seen_items(ratings: DataFrame) -> DataFrame:

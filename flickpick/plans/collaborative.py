@@ -15,6 +15,10 @@ from flickpick.sources.tables import read_movies, read_valid_ratings
 # Candidate ranks of the validation curve.
 SWEEP_RANKS = [5, 10, 20, 30, 40, 50, 60, 70, 80, 100, 120, 150]
 DEFAULT_RANK = 10
+# Passes of the rank-150 fit behind the curve. The curve only needs each
+# rank's top-10 lists; with the 320-column block, 8 passes already give the
+# exact curve on the sf0.01 tables, and 16 leave a margin for flatter spectra.
+SWEEP_ITERATIONS = 16
 
 
 def fit_cf(ratings: DataFrame, rank: int = DEFAULT_RANK, seed: int = 42) -> SvdModel:
@@ -57,7 +61,7 @@ def cf_title_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sweep_model(train: DataFrame, test: DataFrame, ranks: list[int] = SWEEP_RANKS, k: int = 10,
-                seed: int = 42) -> tuple[SvdModel, DataFrame]:
+                seed: int = 42, iterations: int | None = None) -> tuple[SvdModel, DataFrame]:
     """Fit once at the largest rank; return the model and its validation curve.
 
     The curve has (rank, precision, is_best) for each candidate rank. The top-r
@@ -67,7 +71,8 @@ def sweep_model(train: DataFrame, test: DataFrame, ranks: list[int] = SWEEP_RANK
     smallest rank when all are 0).
     """
     cells = rating_matrix(train, duplicates="mean").select("user_id", "item_id", "rating")
-    model = fit_svd(cells, max(ranks), seed=seed)
+    model = fit_svd(cells, max(ranks), seed=seed,
+                    iterations=SWEEP_ITERATIONS if iterations is None else iterations)
     usable = sorted({min(r, model.rank) for r in ranks})
     recs = model.recommend(k, ranks=usable).withColumnRenamed("model_rank", "rank_k").drop("rank")
     per_user = user_metrics(recs, test, train, k=k, group=["rank_k"], group_values=[(r,) for r in usable])
