@@ -42,10 +42,12 @@ BROADCAST_LIMIT_BYTES = 1024 * 1024 * 1024
 # Each pass emits one items x l share per partition, so a partition should hold
 # many more cells than there are items for its compute to outweigh its share:
 # at least this many cells, and at least CELLS_PER_ITEM per item.
-MIN_CELLS_PER_PARTITION = 100_000
-CELLS_PER_ITEM = 10
+MIN_CELLS_PER_PARTITION = 20_000
+CELLS_PER_ITEM = 2
 # Cap on the dense scores a task holds at once (doubles).
 SCORE_BLOCK_DOUBLES = 16 * 1024 * 1024
+# Rows x columns of the temporaries of one pass chunk: small enough to stay in cache.
+PASS_CHUNK_DOUBLES = 1024 * 1024
 # Cap on the bytes one reduce group receives when shares are summed; shares
 # totalling less than DIRECT_COLLECT_BYTES go straight to the driver.
 REDUCE_GROUP_BYTES = 64 * 1024 * 1024
@@ -53,8 +55,13 @@ DIRECT_COLLECT_BYTES = 256 * 1024 * 1024
 
 
 def default_block_size(rank: int) -> int:
-    """Columns of the iterated block: generous oversampling for a flat spectrum."""
-    return max(2 * rank + 20, rank + 30)
+    """Columns of the iterated block: generous oversampling for a flat spectrum.
+
+    A pass costs little more for a wider block (its fixed job cost dominates),
+    while convergence per pass improves with the gap between the rank-th and the
+    block-th singular value, so small ranks get a wide block.
+    """
+    return max(10 * rank, 2 * rank + 20)
 
 
 def default_iterations(rank: int) -> int:
@@ -120,43 +127,65 @@ def _user_chunks(bounds: np.ndarray, max_rows: int, max_users: int):
         first = last
 
 
-def _pass_kernel(bc, n_items: int, width: int, block: int):
+def _pass_kernel(bc, n_items: int, block: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, q = bc.value
+        width = q.shape[1]
         got = _partition_cells(batches)
         if got is None:
             return
         u, it, r = got
         idx = np.searchsorted(item_ids, it)
         bounds = _segments(u)
-        z = np.zeros((n_items, width))
-        gram = np.zeros((width, width))
-        max_rows = max(1, SCORE_BLOCK_DOUBLES // max(1, width))
+        # Y = A_p Q, one row per user of the partition, in cache-sized chunks.
+        y = np.empty((len(bounds) - 1, width))
+        max_rows = max(1, PASS_CHUNK_DOUBLES // max(1, width))
         for first, last in _user_chunks(bounds, max_rows, 1 << 30):
             s, e = bounds[first], bounds[last]
-            local = bounds[first:last + 1] - s
-            weighted = r[s:e, None] * q[idx[s:e]]
-            y = np.add.reduceat(weighted, local[:-1], axis=0)
-            gram += y.T @ y
-            back = r[s:e, None] * np.repeat(y, np.diff(local), axis=0)
-            cols = idx[s:e]
-            order = np.argsort(cols, kind="stable")
-            sc = cols[order]
-            cb = _segments(sc)
-            z[sc[cb[:-1]]] += np.add.reduceat(back[order], cb[:-1], axis=0)
+            part = np.take(q, idx[s:e], axis=0)
+            part *= r[s:e, None]
+            y[first:last] = np.add.reduceat(part, bounds[first:last] - s, axis=0)
+        gram = y.T @ y
+        # Z_p = A_p^T Y: the same cells taken in item order.
+        owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        order = np.argsort(idx, kind="stable")
+        items_sorted = idx[order]
+        ib = _segments(items_sorted)
+        z = np.zeros((n_items, width))
+        for first, last in _user_chunks(ib, max_rows, 1 << 30):
+            s, e = ib[first], ib[last]
+            sel = order[s:e]
+            part = np.take(y, owner[sel], axis=0)
+            part *= r[sel, None]
+            z[items_sorted[ib[first:last]]] = np.add.reduceat(part, ib[first:last] - s, axis=0)
         kinds, blocks, data = [1], [0], [gram.tobytes()]
         for b0 in range(0, n_items, block):
-            part = z[b0:b0 + block]
-            if np.any(part):
-                kinds.append(0)
-                blocks.append(b0 // block)
-                data.append(part.tobytes())
+            piece = z[b0:b0 + block]
+            kinds.append(0)
+            blocks.append(b0 // block)
+            data.append(piece.tobytes())
         yield pa.RecordBatch.from_arrays(
             [pa.array(kinds, pa.int32()), pa.array(blocks, pa.int64()), pa.array(data, pa.binary())],
             names=["kind", "block", "data"])
     return run
 
 
+def orthonormalise(z: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of z's columns from two Gram passes (GEMM-bound).
+
+    Each pass eigendecomposes the small Gram matrix ``z^T z = W L W^T`` and maps
+    ``z -> z W L^(-1/2)``; the second pass removes the rounding left by the
+    first. Directions with a negligible eigenvalue are dropped, so a block wider
+    than the rank of z shrinks instead of failing.
+    """
+    q = z
+    for _ in range(2):
+        lam, w = np.linalg.eigh(q.T @ q)
+        keep = lam > lam.max() * 1e-13
+        q = q @ (w[:, keep] / np.sqrt(lam[keep]))
+    return q
+
+
 def _sum_shares(pdf: pd.DataFrame) -> pd.DataFrame:
     total = None
     for raw in pdf["data"]:
@@ -341,7 +370,7 @@ def _emit_top(masked: np.ndarray, raw: np.ndarray, users: np.ndarray, item_ids:
 
 
 def fit_svd(cells: DataFrame, rank: int, seed: int = 42, block_size: int | None = None,
-            iterations: int | None = None, prepared: bool = False, tol: float = 1e-11) -> SvdModel:
+            iterations: int | None = None, prepared: bool = False, tol: float = 1e-8) -> SvdModel:
     """Top-``rank`` right singular vectors of the zero-filled matrix of ``cells``.
 
     ``cells`` holds one row per (user_id, item_id) with the cell value in
@@ -350,14 +379,18 @@ def fit_svd(cells: DataFrame, rank: int, seed: int = 42, block_size: int | None
     ``tol`` between passes, and after ``iterations`` passes at most.
     """
     spark = cells.sparkSession
-    # One sorted id per item of the matrix: the row index of Q and V.
-    item_ids = np.sort(cells.select("item_id").distinct().toPandas()["item_id"].to_numpy().astype(np.int64))
+    # One job lists the items of the matrix (the row index of Q and V, sorted)
+    # with their cell counts; a second one materialises the cached cells and
+    # counts the users.
+    per_item = cells.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n")).toPandas()
+    item_ids = np.sort(per_item["item_id"].to_numpy().astype(np.int64))
     if not prepared:
-        n_cells = cells.count()
+        n_cells = int(per_item["_n"].sum())
         per_part = max(MIN_CELLS_PER_PARTITION, CELLS_PER_ITEM * len(item_ids))
-        parts = max(1, min(shuffle_partitions(spark), -(-n_cells // per_part)))
+        limit = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        parts = max(1, min(limit, -(-n_cells // per_part)))
         cells = prepare_cells(cells, parts)
-    n_users = cells.select("user_id").distinct().count()
+    n_users = cells.agg(F.countDistinct("user_id")).first()[0]
     n_items = len(item_ids)
     rank = int(min(rank, n_items, n_users))
     width = int(min(block_size or default_block_size(rank), n_items, n_users))
@@ -372,13 +405,14 @@ def fit_svd(cells: DataFrame, rank: int, seed: int = 42, block_size: int | None
     reduce_on_executors = share_bytes > DIRECT_COLLECT_BYTES
     block = max(1, REDUCE_GROUP_BYTES // max(1, n_parts * width * 8)) if reduce_on_executors else n_items
     rng = np.random.default_rng(seed)
-    q, _ = np.linalg.qr(rng.standard_normal((n_items, width)))
+    q = orthonormalise(rng.standard_normal((n_items, width)))
     previous = None
     v = sigma = None
     for step in range(passes + 1):
         started = time.perf_counter()
+        width = q.shape[1]
         bc = spark.sparkContext.broadcast((item_ids, q))
-        shares = cells.mapInArrow(_pass_kernel(bc, n_items, width, block),
+        shares = cells.mapInArrow(_pass_kernel(bc, n_items, block),
                                   "kind int, block long, data binary")
         if reduce_on_executors:
             shares = shares.groupBy("kind", "block").applyInPandas(
@@ -406,5 +440,5 @@ def fit_svd(cells: DataFrame, rank: int, seed: int = 42, block_size: int | None
             print(f"svd pass {step}: {time.perf_counter() - started:.2f}s, subspace moved {moved:.2e}")
         if step == passes or moved < tol:
             break
-        q, _ = np.linalg.qr(z)
+        q = orthonormalise(z)
     return SvdModel(item_ids, v, sigma, cells)
