@@ -61,7 +61,7 @@ def default_block_size(rank: int) -> int:
     while convergence per pass improves with the gap between the rank-th and the
     block-th singular value, so small ranks get a wide block.
     """
-    return max(10 * rank, 2 * rank + 20)
+    return max(2 * rank + 20, min(10 * rank, rank + 90))
 
 
 def default_iterations(rank: int) -> int:
