@@ -90,3 +90,32 @@ def test_fit_is_independent_of_partitioning(spark, sf0001):
     one = fit_svd(cells.coalesce(1), 5)
     many = fit_svd(cells.repartition(7), 5)
     assert np.allclose(one.singular_values, many.singular_values, rtol=1e-9)
+
+
+def test_rank_sweep_matches_numpy(spark, sf0001):
+    from flickpick.operators import splits
+    from oracle import run_sql
+    from flickpick.plans.evaluation import RANDOM_HOLDOUT_SQL
+
+    ratings = read_valid_ratings(spark, sf0001)
+    train, test = splits.split_sides(splits.random_holdout(ratings, 0.25, 42))
+    ranks = [5, 10, 20, 40]
+    curve = cf.sweep_precision(train, test, ranks=ranks).toPandas().set_index("rank")
+    split = run_sql(sf0001, RANDOM_HOLDOUT_SQL)
+    tr, te = split[split.split == "train"], split[split.split == "test"]
+    cells = tr.groupby(["user_id", "item_id"]).rating.mean().reset_index()
+    users, ui = np.unique(cells.user_id, return_inverse=True)
+    items, ii = np.unique(cells.item_id, return_inverse=True)
+    a = np.zeros((len(users), len(items)))
+    a[ui, ii] = cells.rating.to_numpy()
+    relevant = te[te.rating >= 4].groupby("user_id").item_id.apply(set)
+    lam, w = np.linalg.eigh(a @ a.T)
+    w = w[:, ::-1]
+    for k in ranks:
+        scores = np.round(w[:, :k] @ (w[:, :k].T @ a), 9)
+        scores[a > 0] = -np.inf
+        hits = [len(set(items[np.lexsort((items, -scores[np.searchsorted(users, u)]))[:10]]) & rel) / 10
+                for u, rel in relevant.items() if u in set(users)]
+        assert abs(curve.loc[k, "precision"] - np.mean(hits)) < 1e-12
+    best = curve[curve.is_best].index.tolist()
+    assert best == [curve.precision.idxmax()] or len(best) == 1
