@@ -16,8 +16,8 @@ from flickpick.sources.tables import read_movies, read_valid_ratings
 SWEEP_RANKS = [5, 10, 20, 30, 40, 50, 60, 70, 80, 100, 120, 150]
 DEFAULT_RANK = 10
 # Passes of the rank-150 fit behind the curve. The curve only needs each
-# rank's top-10 lists; with the 320-column block, 8 passes already give the
-# exact curve on the sf0.01 tables, and 16 leave a margin for flatter spectra.
+# rank's top-10 lists; with the 320-column block, 8 passes already gave the
+# exact curve on a 1,162-user sample, and 16 leave a margin for flatter spectra.
 SWEEP_ITERATIONS = 16
 
 

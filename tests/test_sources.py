@@ -1,4 +1,4 @@
-"""Archive, catalogue-drop and approximate readers against plain Python reference readings."""
+"""Archive, catalogue-drop and approximate readers checked against plain Python readings."""
 
 from __future__ import annotations
 
