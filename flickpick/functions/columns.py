@@ -15,9 +15,13 @@ SCORE_DECIMALS = 9
 
 
 def is_valid_rating(rating: str | Column = "rating", low: int = 1, high: int = 5) -> Column:
-    """True for a rating on the 1-5 scale; null and out-of-range ratings are false."""
+    """True for a rating on the 1-5 scale; null and out-of-range ratings are false.
+
+    Written as IS NOT NULL plus two comparisons so the Parquet reader receives
+    all three as pushed filters and can skip row groups by their statistics.
+    """
     col = F.col(rating) if isinstance(rating, str) else rating
-    return F.coalesce(col.between(low, high), F.lit(False))
+    return col.isNotNull() & (col >= low) & (col <= high)
 
 
 def file_order(ts: str = "unix_timestamp") -> list[Column]:
