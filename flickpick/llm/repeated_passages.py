@@ -27,6 +27,7 @@ from flickpick.session import ship_package, shuffle_partitions
 WINDOW_WORDS = 13
 GRAM_WORDS = 3
 BUCKETS_PER_PARTITION = 4
+PACK_LEVEL = 6
 NO_ID = 2**63 - 1
 PLACE = np.dtype([("doc", np.int64), ("mark", np.int32), ("start", np.int32), ("windows", np.int32), ("string", np.int32)])
 
@@ -60,7 +61,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def _packed(batches: Iterable[pa.RecordBatch], size: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """The strings of each slice and the places that have them, by bucket."""
-    pack = zstandard.ZstdCompressor(level=1).compress
+    pack = zstandard.ZstdCompressor(level=PACK_LEVEL).compress
     for part in slices(batches, "text"):
         places, strings, minimisers = _super_kmers(part, size)
         if not len(places):
