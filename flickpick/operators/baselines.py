@@ -14,7 +14,6 @@ their remaining unseen items in hash order, which keeps the sample uniform.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,13 +112,3 @@ def recommend_random(train: DataFrame, n: int = 10, seed: int = 42,
     fill = (fill.where(F.col("_fr") <= n - F.col("_got"))
             .select("user_id", (F.col("_got") + F.col("_fr")).cast("bigint").alias("rank"), "item_id"))
     return picked.select("user_id", "rank", "item_id").unionByName(fill)
-
-
-def expected_draws(n: int, size: int, seen: int, sigmas: float = 8.0) -> int:
-    """The number of draws the random recommender plans for one user (for tests)."""
-    avail = size - seen
-    if avail <= 0:
-        return 0
-    want = min(n, avail)
-    expected = want * size / avail
-    return math.ceil(expected + sigmas * math.sqrt(expected) + 2 * n)

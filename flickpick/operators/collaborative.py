@@ -22,8 +22,6 @@ The item dimension is broadcast (Q and V): its size is checked against
 
 from __future__ import annotations
 
-import os
-import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -409,7 +407,6 @@ def fit_svd(cells: DataFrame, rank: int, seed: int = 42, block_size: int | None
     previous = None
     v = sigma = None
     for step in range(passes + 1):
-        started = time.perf_counter()
         width = q.shape[1]
         bc = spark.sparkContext.broadcast((item_ids, q))
         shares = cells.mapInArrow(_pass_kernel(bc, n_items, block),
@@ -436,8 +433,6 @@ def fit_svd(cells: DataFrame, rank: int, seed: int = 42, block_size: int | None
         sigma = np.sqrt(np.clip(lam[order], 0, None))
         moved = np.inf if previous is None else np.linalg.norm(v - previous @ (previous.T @ v))
         previous = v
-        if os.environ.get("FLICKPICK_TRACE"):
-            print(f"svd pass {step}: {time.perf_counter() - started:.2f}s, subspace moved {moved:.2e}")
         if step == passes or moved < tol:
             break
         q = orthonormalise(z)

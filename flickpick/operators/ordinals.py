@@ -27,10 +27,10 @@ def with_ordinal(df: DataFrame, order_by: Sequence[Column], partition_by: Sequen
     """Add ``name``: 1-based position of each row in ``order_by`` within ``partition_by``.
 
     ``unique=True`` promises the order has no ties (for example it ends in a
-    key column); then no tie-breaker is needed and no lineage cut is taken.
-    Otherwise ties (rows equal in the order) get distinct, arbitrary positions,
-    and the tie-broken layout is checkpointed to the shared checkpoint folder so
-    every later use sees the same positions even after an executor is lost.
+    key column); then no tie-breaker is needed. Otherwise ties (rows equal in the
+    order) get distinct, arbitrary positions. Either way the ordered layout is
+    checkpointed to the shared checkpoint folder: positions and the counts that
+    they are offset by come from one layout, also after an executor is lost.
     ``total`` names an optional column holding the row count of the row's key
     (of the whole input without ``partition_by``).
     """
@@ -47,9 +47,8 @@ def with_ordinal(df: DataFrame, order_by: Sequence[Column], partition_by: Sequen
     indexed = (ranged
                .withColumn("_pid", F.shiftright(mid, _LOCAL_BITS))
                .withColumn("_loc", mid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
-    if not unique:
-        checkpoint_dir(spark)
-        indexed = indexed.checkpoint(eager=True)
+    checkpoint_dir(spark)
+    indexed = indexed.checkpoint(eager=True)
     stats = indexed.groupBy("_pid", *partition_by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_loc").alias("_first"))
     before = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(
@@ -75,8 +74,3 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataF
         term = left[c].eqNullSafe(renamed[f"_r{c}"])
         cond = term if cond is None else cond & term
     return left.join(renamed, cond, "inner").drop(*[f"_r{c}" for c in cols])
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    """One-row DataFrame with the row count, for joining N into a plan lazily."""
-    return df.agg(F.count(F.lit(1)).alias("_total"))

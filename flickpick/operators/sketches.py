@@ -2,8 +2,8 @@
 
 Each task keeps at most ``capacity`` counters over its rows; when the table of
 counters grows past twice that, every counter is lowered by the
-(capacity + 1)-th largest value and non-positive ones are dropped. Summaries are
-mergeable: after summing them per key and reducing once more, each estimate is
+(capacity + 1)-th largest value, but not below 0, and the largest ``capacity``
+stay, so that equally frequent values are not lost. Summaries are mergeable: after summing them per key and reducing once more, each estimate is
 below the true count by at most N / (capacity + 1) and never above it
 (Agarwal et al., "Mergeable summaries", PODS 2012). The shuffle carries at most
 ``capacity`` rows per task, however skewed the keys are.
@@ -25,8 +25,7 @@ def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
     if len(counts) <= capacity:
         return counts
     cut = counts.nlargest(capacity + 1).iloc[-1]
-    lowered = counts - cut
-    return lowered[lowered > 0]
+    return counts.nlargest(capacity).sub(cut).clip(lower=0)
 
 
 def _summaries(key: str, capacity: int):
@@ -53,11 +52,11 @@ def heavy_hitters(df: DataFrame, key: str, capacity: int = 4000) -> DataFrame:
     merged = partial.groupBy(key).agg(F.sum("n").alias("n"))
     # The merged summary has at most (tasks x capacity) rows; one more reduction
     # step lowers every counter by the (capacity + 1)-th largest.
-    order = Window.orderBy(F.col("n").desc(), F.col(key).asc())
-    ranked = merged.withColumn("_pos", F.row_number().over(order))
+    order = (F.col("n").desc(), F.col(key).asc())
+    ranked = merged.orderBy(*order).limit(capacity + 1).withColumn("_pos", F.row_number().over(Window.orderBy(*order)))
     cut = F.coalesce(F.max(F.when(F.col("_pos") == capacity + 1, F.col("n"))).over(Window.partitionBy()),
                      F.lit(0))
-    return (ranked.withColumn("estimate", F.col("n") - cut).where(F.col("estimate") > 0)
+    return (ranked.withColumn("estimate", F.greatest(F.col("n") - cut, F.lit(0))).where(F.col("_pos") <= capacity)
             .select(key, "estimate"))
 
 

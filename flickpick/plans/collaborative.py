@@ -103,8 +103,3 @@ def tune_svd_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     split = splits.random_holdout(read_valid_ratings(spark, data_dir), 0.25, 42)
     train, test = splits.split_sides(split)
     return sweep_precision(train, test)
-
-
-def best_rank(curve: DataFrame) -> int:
-    """The rank marked best on a validation curve (one row reaches the driver)."""
-    return int(curve.where("is_best").select("rank").first()[0])
