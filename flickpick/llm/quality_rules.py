@@ -70,7 +70,8 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     if vectors.select("label", F.col("part") > 0).distinct().count() < 4:
         return None
     sparse = F.udf(lambda places, values: Vectors.sparse(2 * FEATURES, places, values), VectorUDT())
-    sample = vectors.select("label", "part", sparse("places", "values").alias("features"))
+    # Few partitions: each sends a gradient as long as the weights to the driver at every step.
+    sample = vectors.coalesce(8).select("label", "part", sparse("places", "values").alias("features"))
     fitted = LogisticRegression(regParam=1e-4, standardization=False, maxIter=60).fit(sample.where("part > 0"))
     weights = fitted.coefficients.toArray().astype(np.float32)
     intercept = float(fitted.intercept)
