@@ -32,6 +32,13 @@ def test_language_model(spark, odd_texts):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_with_nothing_to_learn(spark):
+    rows = spark.createDataFrame([(1, "a b", True), (2, None, True)], "doc_id long, text string, h boolean")
+    got = {r.id: (r.n_tokens, r.n_known, r.train_tokens) for r in score_texts(rows, held_out="h").collect()}
+    assert got == {1: (3, 0, 0), 2: (1, 0, 0)}
+    assert score_texts(rows.where("false"), held_out="h").collect() == []
+
+
 def test_quality_rules_on_held_out_rows(spark, odd_texts):
     junk = lambda i: " ".join(w.upper() + random.Random(i).choice(["!!", "###"]) for w in prose(i, 70).split())
     rows = [(i, junk(i) if i % 2 else prose(i, 70)) for i in range(400)]
