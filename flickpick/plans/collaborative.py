@@ -10,6 +10,7 @@ from flickpick.operators.collaborative import SvdModel, fit_svd
 from flickpick.operators.evaluation import mean_metrics, user_metrics
 from flickpick.operators.interactions import rating_matrix
 from flickpick.operators.ranking import attach_titles
+from flickpick.sources.sinks import publish
 from flickpick.sources.tables import read_movies, read_valid_ratings
 
 # Candidate ranks of the validation curve.
@@ -27,9 +28,15 @@ def fit_cf(ratings: DataFrame, rank: int = DEFAULT_RANK, seed: int = 42) -> SvdM
     return fit_svd(cells, rank, seed=seed)
 
 
-def truncated_svd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-10 singular values of the zero-filled, pair-averaged rating matrix."""
-    return fit_cf(read_valid_ratings(spark, data_dir), DEFAULT_RANK).singular_values_df()
+def truncated_svd(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Top-10 singular values of the zero-filled, pair-averaged rating matrix.
+
+    Publishes the tables item_factors and user_factors for scoring.
+    """
+    model = fit_cf(read_valid_ratings(spark, data_dir), DEFAULT_RANK)
+    publish(model.item_factors(), "item_factors", out_dir)
+    publish(model.user_factors(), "user_factors", out_dir)
+    return model.singular_values_df()
 
 
 def user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +105,13 @@ def rank_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep_precision(train, test)
 
 
-def tune_svd_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validation curve on the seeded random holdout, with the best rank marked."""
+def tune_svd_rank(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The validation curve on the seeded random holdout, with the best rank marked.
+
+    Publishes the tables rank_curve and chosen_rank, the latter for serving.
+    """
     split = splits.random_holdout(read_valid_ratings(spark, data_dir), 0.25, 42)
     train, test = splits.split_sides(split)
-    return sweep_precision(train, test)
+    curve = publish(sweep_precision(train, test), "rank_curve", out_dir)
+    publish(curve.where("is_best").select("rank", "precision"), "chosen_rank", out_dir)
+    return curve

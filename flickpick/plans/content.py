@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flickpick.operators import content as ops
 from flickpick.operators.baselines import recommend_popular
 from flickpick.operators.ranking import blend, top_n
+from flickpick.sources.sinks import publish
 from flickpick.sources.tables import (GENRE_FLAGS, read_genres, read_movies, read_ratings,
                                       read_requests, read_valid_ratings, valid_ratings)
 
@@ -137,9 +138,9 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.term_counts(genre_text(spark, data_dir))
 
 
-def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-movie L2-normalised TF-IDF weights of the genre terms."""
-    return _model(spark, data_dir).weights
+def tfidf_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-movie L2-normalised TF-IDF weights of the genre terms, published as tfidf_weights for serving."""
+    return publish(_model(spark, data_dir).weights, "tfidf_weights", out_dir)
 
 
 def resolve_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,11 +224,11 @@ def similar_items_drop_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_for_requests(spark, data_dir, "seed")
 
 
-def catalog_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten genre-similar movies of every catalogue movie, as the content lookup lists them."""
+def catalog_similar_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ten genre-similar movies of every catalogue movie, published as similar_items for lookups."""
     model = _model(spark, data_dir)
     seeds = model.signatures.select(F.col("item_id").alias("seed_id"))
-    return content_lists(model, seeds, 10, "first")
+    return publish(content_lists(model, seeds, 10, "first"), "similar_items", out_dir)
 
 
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

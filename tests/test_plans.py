@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from flickpick.plans import baselines, evaluation, ingest, interactions
+from flickpick.operators.interactions import item_counts
+from flickpick.operators.validation import split_valid_ratings
+from flickpick.plans import baselines, evaluation, ingest
+from flickpick.sources.tables import read_movies, read_ratings, read_users, read_valid_ratings
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -13,8 +16,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _quarantine(spark, data_dir):
+    """What the validation job computes before it publishes its tables."""
+    return split_valid_ratings(read_ratings(spark, data_dir), read_movies(spark, data_dir, ["item_id"]), read_users(spark, data_dir))[1]
+
+
 @pytest.mark.parametrize("job", [baselines.popularity_recommendations, evaluation.kfold_assign,
-                                 interactions.validate_ratings, ingest.ingest_rating_feed,
+                                 _quarantine, ingest.ingest_rating_feed,
                                  evaluation.precision_recall_at_k])
 def test_relational_jobs_stay_in_the_jvm(spark, sf0001, job):
     plan = _plan(job(spark, sf0001))
@@ -22,7 +30,6 @@ def test_relational_jobs_stay_in_the_jvm(spark, sf0001, job):
 
 
 def test_popularity_scan_is_pruned_and_filtered(spark, sf0001):
-    df = interactions.item_popularity(spark, sf0001)
-    text = df._jdf.queryExecution().executedPlan().toString()
+    text = _plan(item_counts(read_valid_ratings(spark, sf0001)))  # ranks are taken from a checkpoint of these counts
     assert "ReadSchema: struct<item_id:bigint,rating:int>" in text
     assert "PushedFilters: [IsNotNull(rating)" in text
