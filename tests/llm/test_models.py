@@ -65,6 +65,18 @@ def test_leaks_and_paraphrases(spark, odd_texts):
     assert common_words([1, 2, 3, 1], [3, 1, 2, 1]) == 3
 
 
+def test_leaks_of_short_items_among_unknown_words(spark):
+    """Made-up paraphrases: half of an item's words are common, some others are new, and so are all words around them."""
+    common = "the of and in to is that it for was".split()
+    items = [(i, " ".join(common[(i + k) % 10] if k % 2 else w for k, w in enumerate(prose(2000 + i, 15 + i % 5).split()))) for i in range(40)]
+    new = lambda i, n: " ".join(f"new{i}x{k}" for k in range(n))
+    changed = lambda i, t: " ".join(f"other{i}x{k}" if k in (2, 4, 8) else w for k, w in enumerate(t.split()))
+    rows = [(i, f"{new(i, 31 + i % 12)} {changed(i, t)} {new(i, 50)}") for i, t in items] + [(99, " ".join(common * 5000))]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r.doc_id, x.item) for r in found.collect() for x in r.leaks}
+    assert got <= {(i, i) for i, _ in items} and len(got) >= 0.95 * len(items)
+
+
 def test_token_totals_follow_changes(spark, tmp_path):
     ranks = [bytes([i]) for i in range(256)] + [b"ab", b" ab"]
     (tmp_path / "tiny.tiktoken").write_bytes(b"\n".join(base64.b64encode(r) + b" %d" % i for i, r in enumerate(ranks)))
