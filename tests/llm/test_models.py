@@ -77,6 +77,16 @@ def test_leaks_of_short_items_among_unknown_words(spark):
     assert got <= {(i, i) for i, _ in items} and len(got) >= 0.95 * len(items)
 
 
+def test_answers_count_only_where_given(spark):
+    items = [(i, prose(3000 + i, 30), answer) for i, answer in enumerate([None, "", "forty two", "forty two"])]
+    cut = lambda i: " ".join(items[i][1].split()[:-4])
+    rows = [(i, f"{prose(i, 60)} {cut(i)} {'It is forty two' if i == 2 else 'who knows what'} {prose(i + 50, 40)}") for i in range(4)]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string, answer string")
+    held = lambda found: {(r.doc_id, x.item, x.answer_common) for r in found.collect() for x in r.leaks}
+    assert held(find_leaks(docs, benchmark)) == {(i, i, None) for i in range(4)}
+    assert held(find_leaks(docs, benchmark, answer="answer")) == {(0, 0, None), (1, 1, None), (2, 2, 1.0)}
+
+
 def test_token_totals_follow_changes(spark, tmp_path):
     ranks = [bytes([i]) for i in range(256)] + [b"ab", b" ab"]
     (tmp_path / "tiny.tiktoken").write_bytes(b"\n".join(base64.b64encode(r) + b" %d" % i for i, r in enumerate(ranks)))
