@@ -1,10 +1,11 @@
 """Quality rules: plain counts for texts that are too short or repeat themselves, and a
-classifier for the rest.
+two classifiers for the rest, of good and of toxic texts.
 
-The classifier is a logistic regression on hashed words, word pairs and four-character
+A classifier is a logistic regression on hashed words, word pairs and four-character
 sequences. It is trained with Spark on labelled texts, its probabilities are calibrated on
 labelled texts that it has not seen, and it scores Arrow batches with two weight tables of a
-fixed size. A text is kept from a fixed probability on.
+fixed size. A text is kept from a fixed probability of being good on, unless it reaches that
+of being toxic.
 """
 
 from __future__ import annotations
@@ -29,30 +30,35 @@ FEATURES = 1 << 16  # of words, and as many of characters
 CHARACTERS = 4
 TRAINING_ROWS = 6000
 MIN_PROBABILITY = 0.5
+MAX_TOXIC = 0.2
+FEW_WORDS = 0.5
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 RATED = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-         "base_failed boolean, probability double, kept boolean")
+         "base_failed boolean, probability double, toxic double, kept boolean")
 SCORE_BYTES = SLICE_BYTES // 4
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
 @dataclass
 class Classifier:
-    """weights: those of words, then those of characters. scale, shift: the calibration."""
+    """weights: those of words, then those of characters. scale, shift: the calibration.
+    power: that of a text's length by which its counts are divided."""
 
     weights: np.ndarray
     intercept: float
     scale: float
     shift: float
+    power: float
 
 
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label: str = "quality",
-          rows: int = TRAINING_ROWS) -> Classifier | None:
-    """Fit on at most `rows` labelled texts, half of them good (label 1) if there are enough.
+          rows: int = TRAINING_ROWS, power: float = 1.0) -> Classifier | None:
+    """Fit on at most `rows` labelled texts, half of them with label 1 if there are enough.
 
     The labelled ids are taken in the order of a hash. A quarter of them only calibrates.
     Without both kinds of labels there is nothing to learn, and the result is None.
+    With power 1, features are shares of the text; with FEW_WORDS, a few words tell in long texts too.
     """
     ship_package(docs.sparkSession)
     known = labels.select(F.col(id_column).alias("id"), (F.col(label) == 1).cast("double").alias("label")).dropna().distinct()
@@ -61,7 +67,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
 
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SCORE_BYTES):
-            places, values = zip(*_vectors(split_words(part.column("text"))))
+            places, values = zip(*_vectors(split_words(part.column("text")), power))
             yield pa.RecordBatch.from_arrays([part.column("label"), part.column("part"), pa.array(places), pa.array(values)],
                                              names=["label", "part", "places", "values"])
 
@@ -78,7 +84,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     margin = F.udf(lambda v: Vectors.dense([float(weights[v.indices] @ v.values) + intercept]), VectorUDT())
     unseen = sample.where("part = 0").select("label", margin("features").alias("features"))
     curve = LogisticRegression(regParam=1e-3).fit(unseen)
-    return Classifier(weights, intercept, float(curve.coefficients[0]), float(curve.intercept))
+    return Classifier(weights, intercept, float(curve.coefficients[0]), float(curve.intercept), power)
 
 
 def _places(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -96,35 +102,38 @@ def _places(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
     yield FEATURES + (key * np.uint32(0x2C1B3C6D) >> np.uint32(16)).astype(np.int32) % FEATURES, count[:-1], np.maximum(count[:-1], count[1:] - CHARACTERS + 1)
 
 
-def _vectors(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each row's features as numbers and values: ten times the share of its kind."""
+def _vectors(words: Words, power: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each row's features as numbers and values: ten times the count by the length of its kind to that power."""
     kinds = list(_places(words))
     for row in range(len(words.first) - 1):
         places = [place[begin[row]:end[row]] for place, begin, end in kinds]
         found, at = np.unique(np.concatenate(places), return_inverse=True)
-        yield found, np.bincount(at, weights=np.concatenate([np.full(len(p), 10 / max(1, len(p))) for p in places]), minlength=len(found))
+        yield found, np.bincount(at, weights=np.concatenate([np.full(len(p), 10 / max(1, len(p)) ** power) for p in places]), minlength=len(found))
 
 
-def _probabilities(words: Words, model: Classifier) -> np.ndarray:
-    total = np.full(len(words.first) - 1, model.intercept)
-    for place, begin, end in _places(words):
-        sums = np.concatenate(([0], np.cumsum(model.weights[place], dtype=np.float64)))
-        total += 10 * (sums[end] - sums[begin]) / np.maximum(1, end - begin)
-    return 1 / (1 + np.exp(-np.clip(model.scale * total + model.shift, -500, 500)))
+def _probabilities(words: Words, models: list[Classifier]) -> list[np.ndarray]:
+    """Each model's probabilities of label 1."""
+    totals = [np.full(len(words.first) - 1, m.intercept) for m in models]
+    for place, begin, end in _places(words) if models else ():
+        for model, total in zip(models, totals):
+            sums = np.concatenate(([0], np.cumsum(model.weights[place], dtype=np.float64)))
+            total += 10 * (sums[end] - sums[begin]) / np.maximum(1, end - begin) ** model.power
+    return [1 / (1 + np.exp(-np.clip(m.scale * total + m.shift, -500, 500))) for m, total in zip(models, totals)]
 
 
-def rate(docs: DataFrame, model: Classifier | None, text_column: str = "text",
-         min_probability: float = MIN_PROBABILITY) -> DataFrame:
+def rate(docs: DataFrame, model: Classifier | None, text_column: str = "text", min_probability: float = MIN_PROBABILITY,
+         toxic: Classifier | None = None, max_toxic: float = MAX_TOXIC) -> DataFrame:
     """docs with a column rated, which replaces an existing one:
 
     n_words, word_chars, n_symbols; n_dup_lines, lines with a word that repeat an earlier one;
     n_repeat_words, words in three-word windows that the text has at least twice; base_failed,
     for fewer than MIN_WORDS words or more than MAX_REPEATED_PERCENT of them repeated;
-    probability, that the text is good (1 without a model); kept.
+    probability, that the text is good (1 without a model); toxic, the probability that it is
+    toxic (0 without a model); kept.
     Null and empty texts have no words and fail.
     """
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model, toxic))
     kept = [c for c in docs.columns if c != "rated"]
     schema = StructType([*docs.select(kept).schema.fields, StructField("rated", StructType.fromDDL(RATED))])
 
@@ -134,8 +143,10 @@ def rate(docs: DataFrame, model: Classifier | None, text_column: str = "text",
             words = split_words(texts)
             counts = _counts(words)
             failed = (words.counts < MIN_WORDS) | (100 * counts[2] > MAX_REPEATED_PERCENT * words.counts)
-            good = _probabilities(words, shared.value) if shared.value else np.ones(len(part))
-            columns = [words.counts, *counts[:2], _repeated_lines(texts), counts[2], failed, good, ~failed & (good >= min_probability)]
+            known = iter(_probabilities(words, [m for m in shared.value if m]))
+            good, bad = (next(known) if m else np.full(len(part), without) for m, without in zip(shared.value, (1.0, 0.0)))
+            columns = [words.counts, *counts[:2], _repeated_lines(texts), counts[2], failed, good, bad,
+                       ~failed & (good >= min_probability) & (bad < max_toxic)]
             rated = pa.StructArray.from_arrays([pa.array(c) for c in columns], names=[f.name for f in schema["rated"].dataType])
             yield pa.RecordBatch.from_arrays([*part.columns, rated], names=[*part.schema.names, "rated"])
 
@@ -175,5 +186,6 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
 def rated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    model = train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return rate(docs.select("doc_id", "text"), model).select("doc_id", "rated.*")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    model, toxic = train(docs, labels), train(docs, labels, label="toxic", power=FEW_WORDS)
+    return rate(docs.select("doc_id", "text"), model, toxic=toxic).select("doc_id", "rated.*")

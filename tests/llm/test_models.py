@@ -12,7 +12,7 @@ import pytest
 
 from flickpick.llm.benchmark_leaks import common_words, find_leaks
 from flickpick.llm.language_model import score_texts
-from flickpick.llm.quality_rules import rate, train
+from flickpick.llm.quality_rules import FEW_WORDS, rate, train
 from flickpick.llm.token_counts import commit, count_tokens, totals
 
 from .conftest import prose
@@ -53,6 +53,16 @@ def test_quality_rules_on_held_out_rows(spark, odd_texts):
     assert got[6].n_repeat_words == 500 and not got[6].kept and got[8].kept
 
 
+def test_toxic_texts_go_though_called_good(spark):
+    """Made-up insults, eight in every other text of 400 words; every text is labelled good."""
+    insult = lambda i: " ".join(random.Random(i).choice(["grubface", "slimehead", "rotbrain"]) if k % 50 == 25 else w for k, w in enumerate(prose(i, 400).split()))
+    docs = spark.createDataFrame([(i, insult(i) if i % 2 else prose(i, 400)) for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(200)], "doc_id long, quality int, toxic int")
+    model, toxic = train(docs, labels), train(docs, labels, label="toxic", power=FEW_WORDS)
+    kept = {r.doc_id: r.rated.kept for r in rate(docs, model, toxic=toxic).where("doc_id >= 200").collect()}
+    assert sum(kept[i] == (i % 2 == 0) for i in kept) >= 0.98 * len(kept)
+
+
 def test_leaks_and_paraphrases(spark, odd_texts):
     items = [(i, prose(1000 + i, 20 + i)) for i in range(20)] + [(50, None), (51, "")]
     changed = items[7][1].split()
