@@ -214,6 +214,17 @@ class SvdModel:
         """The model restricted to its first ``rank`` components."""
         return SvdModel(self.item_ids, self.components[:, :rank], self.singular_values[:rank], self.cells)
 
+    def over(self, cells: DataFrame) -> SvdModel:
+        """These factors with other users' ratings; items that the model doesn't know are left out."""
+        known = self.item_factors().select("item_id")
+        return SvdModel(self.item_ids, self.components, self.singular_values,
+                        prepare_cells(cells.join(known, "item_id", "left_semi")))
+
+    def save(self, folder: str) -> None:
+        """Write the tables item_factors and singular_values under ``folder``."""
+        self.item_factors().write.parquet(f"{folder}/item_factors")
+        self.singular_values_df().write.parquet(f"{folder}/singular_values")
+
     def singular_values_df(self) -> DataFrame:
         rows = [(i + 1, float(s)) for i, s in enumerate(self.singular_values)]
         return self.spark.createDataFrame(rows, "dim int, singular_value double")
@@ -274,24 +285,30 @@ class SvdModel:
         return self.cells.mapInArrow(run, "user_id long, item_id long, score double")
 
     def recommend(self, n: int = 10, ranks: Sequence[int] | None = None,
-                  users: DataFrame | None = None) -> DataFrame:
+                  users: DataFrame | None = None, explain: bool = False) -> DataFrame:
         """Top ``n`` unrated items per user of A by score, ties by item_id.
 
         Returns (user_id, rank, item_id, score). With ``ranks`` (prefix sizes of
         the components, ascending) every user gets one list per prefix and a
         ``model_rank`` column; the prefix scores are accumulated, not recomputed.
         ``users`` restricts the lists to those users (others of A are skipped).
+        A score is a sum over the user's rated items, of each rating times the dot product
+        of both items' factors. ``explain`` adds the item with the largest part as
+        ``because_item_id``, ties by item_id, and that part as ``contribution``.
         """
         cells = self.cells
         if users is not None:
-            # A semi-join keeps each user's cells together in one partition.
-            cells = cells.join(users.select("user_id").distinct(), "user_id", "left_semi")
+            # A join may split a large user, whose cells must stay together.
+            cells = (cells.join(users.select("user_id").distinct(), "user_id", "left_semi")
+                     .repartition(shuffle_partitions(self.spark), "user_id"))
         prefixes = sorted(set(int(r) for r in ranks)) if ranks else [self.rank]
         if prefixes[-1] > self.rank:
             raise ValueError(f"rank {prefixes[-1]} exceeds the fitted rank {self.rank}")
         bc = self._broadcast(prefixes[-1])
         n_items = len(self.item_ids)
         with_rank = ranks is not None
+        if explain and with_rank:
+            raise ValueError("explain works on the lists of one rank")
 
         def run(batches):
             item_ids, v = bc.value
@@ -328,14 +345,35 @@ class SvdModel:
                 if with_rank:
                     arrays = [pa.array(np.concatenate(out["model_rank"]).astype(np.int32))] + arrays
                     names = ["model_rank"] + names
+                if explain:
+                    listed = [np.searchsorted(item_ids, items) for items in out["item_id"]]
+                    because, parts = _largest_parts(v, idx[s:e], r[s:e], local, listed)
+                    arrays += [pa.array(item_ids[because]), pa.array(parts)]
+                    names += ["because_item_id", "contribution"]
                 yield pa.RecordBatch.from_arrays(arrays, names=names)
 
         schema = "user_id long, rank long, item_id long, score double"
         if with_rank:
             schema = "model_rank int, " + schema
+        if explain:
+            schema += ", because_item_id long, contribution double"
         return cells.mapInArrow(run, schema)
 
 
+def _largest_parts(v: np.ndarray, rated: np.ndarray, ratings: np.ndarray, bounds: np.ndarray,
+                   listed: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each listed item of each user, the rated item with the largest part in its score, and that part."""
+    because, parts = [np.zeros(0, np.int64)], [np.zeros(0)]
+    for user, items in enumerate(listed):
+        own = slice(bounds[user], bounds[user + 1])
+        order = np.argsort(rated[own])
+        share = (v[rated[own]] * ratings[own, None])[order] @ v[items].T
+        best = np.round(share, SCORE_DECIMALS).argmax(axis=0)
+        because.append(rated[own][order][best])
+        parts.append(share[best, np.arange(len(items))])
+    return np.concatenate(because), np.concatenate(parts)
+
+
 def _emit_top(masked: np.ndarray, raw: np.ndarray, users: np.ndarray, item_ids: np.ndarray, n: int,
               prefix: int, out: dict) -> None:
     """Append each row's top ``n`` finite scores (descending, ties by item id)."""
@@ -367,6 +405,14 @@ def _emit_top(masked: np.ndarray, raw: np.ndarray, users: np.ndarray, item_ids:
         out["score"].append(vals)
 
 
+def load_svd(spark: SparkSession, folder: str, cells: DataFrame) -> SvdModel:
+    """The model saved under ``folder``, over the ratings in ``cells``."""
+    factors = spark.read.parquet(f"{folder}/item_factors").orderBy("item_id").toArrow()
+    values = spark.read.parquet(f"{folder}/singular_values").orderBy("dim").toPandas()["singular_value"].to_numpy()
+    components = factors.column("factors").combine_chunks().flatten().to_numpy().reshape(-1, len(values))
+    return SvdModel(factors.column("item_id").to_numpy(), components, values, cells).over(cells)
+
+
 def fit_svd(cells: DataFrame, rank: int, seed: int = 42, block_size: int | None = None,
             iterations: int | None = None, prepared: bool = False, tol: float = 1e-8) -> SvdModel:
     """Top-``rank`` right singular vectors of the zero-filled matrix of ``cells``.

@@ -9,6 +9,7 @@ from flickpick.operators import splits
 from flickpick.operators.collaborative import SvdModel, fit_svd
 from flickpick.operators.evaluation import mean_metrics, user_metrics
 from flickpick.operators.interactions import rating_matrix
+from flickpick.operators.item_neighbours import item_factor_neighbours as neighbours_of
 from flickpick.operators.ranking import attach_titles
 from flickpick.sources.sinks import publish
 from flickpick.sources.tables import read_movies, read_valid_ratings
@@ -115,3 +116,13 @@ def tune_svd_rank(spark: SparkSession, data_dir: str, out_dir: str | None = None
     curve = publish(sweep_precision(train, test), "rank_curve", out_dir)
     publish(curve.where("is_best").select("rank", "precision"), "chosen_rank", out_dir)
     return curve
+
+
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ten CF items with the rated movie that did most for each of them."""
+    return fit_cf(read_valid_ratings(spark, data_dir), DEFAULT_RANK).recommend(10, explain=True)
+
+
+def item_factor_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies nearest to each rated movie by the direction of their item factors."""
+    return neighbours_of(fit_cf(read_valid_ratings(spark, data_dir), DEFAULT_RANK))
