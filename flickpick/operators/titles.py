@@ -1,7 +1,7 @@
 """The closest catalogue title to a mistyped one, by edit distance and without an upper limit.
 
-A title's characters and pairs of characters, counted in a fixed number of bins, bound its edit
-distance to any other title from below. Titles are compared in the order of that bound until it
+Titles that differ in case and spacing only are joined. For the others, characters and pairs of
+characters, counted in a fixed number of bins, bound the edit distance to any title from below. Titles are compared in the order of that bound until it
 passes the best distance found, so few of them are compared in full and none is missed. Blocks of
 titles meet blocks of requests, and each task holds one block of both.
 """
@@ -18,7 +18,8 @@ from flickpick.session import ship_package
 BLOCK_TITLES = 8192
 BLOCK_ASKED = 512
 SINGLES, PAIRS = 64, 128
-FIRST_BATCH = 64
+LEVELS = 3
+FIRST_BATCH = 16
 
 
 def comparable(title: str | Column) -> Column:
@@ -33,9 +34,10 @@ def closest_titles(asked: DataFrame, movies: DataFrame) -> DataFrame:
     spark = asked.sparkSession
     ship_package(spark)
     wanted = asked.select("title").where(F.col("title").isNotNull()).distinct().withColumn("text", comparable("title"))
-    texts = wanted.select("text").distinct()
     known = (movies.where(F.col("title").isNotNull()).groupBy(comparable("title").alias("text"))
-             .agg(F.min(F.struct("item_id", "title")).alias("movie")))
+             .agg(F.min(F.struct("item_id", "title")).alias("movie"))).persist()
+    same = wanted.join(known, "text").select("title", "movie.item_id", F.col("movie.title").alias("suggestion"), F.lit(0).alias("distance"))
+    texts = wanted.select("text").distinct().join(known, "text", "left_anti").persist()
     title_blocks, asked_blocks = (max(1, -(-df.count() // size)) for df, size in ((known, BLOCK_TITLES), (texts, BLOCK_ASKED)))
     left = known.select("text", "movie.*", F.pmod(F.xxhash64("text"), F.lit(title_blocks)).alias("title_block"),
                         _each(asked_blocks).alias("asked_block"))
@@ -44,7 +46,7 @@ def closest_titles(asked: DataFrame, movies: DataFrame) -> DataFrame:
     key = ["title_block", "asked_block"]
     found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(_closest, "text string, distance int, item_id long, suggestion string")
     best = found.groupBy("text").agg(F.min(F.struct("distance", "item_id", "suggestion")).alias("best"))
-    return wanted.join(best, "text").select("title", "best.item_id", "best.suggestion", "best.distance")
+    return same.unionByName(wanted.join(best, "text").select("title", "best.item_id", "best.suggestion", "best.distance"))
 
 
 def _each(blocks: int) -> Column:
@@ -59,35 +61,61 @@ def _codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes, lengths
 
 
-def _bins(codes: np.ndarray) -> np.ndarray:
-    """Characters and pairs of each row, counted in bins."""
+def _levels(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each row has a bin's characters, or pairs, at least once, twice and so on up to LEVELS;
+    and how many of its characters and pairs are beyond that."""
     counts = np.zeros((len(codes), SINGLES + PAIRS), np.int32)
     row, at = np.nonzero(codes >= 0)
     np.add.at(counts, (row, codes[row, at] % SINGLES), 1)
     row, at = np.nonzero(codes[:, 1:] >= 0)
     np.add.at(counts, (row, SINGLES + (codes[row, at] * 31 + codes[row, at + 1]) % PAIRS), 1)
-    return counts
+    beyond = np.maximum(counts - LEVELS, 0)
+    found = (counts[:, :, None] > np.arange(LEVELS)).astype(np.float32)
+    return found, np.stack((beyond[:, :SINGLES].sum(axis=1), beyond[:, SINGLES:].sum(axis=1)))
 
 
-def least_distances(bins: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """A lower bound of the edit distance: an edit takes away and adds at most one character and two pairs."""
-    more = bins - own
-    sides = [np.stack((np.maximum(part, 0).sum(axis=1), np.maximum(-part, 0).sum(axis=1))).max(axis=0)
-             for part in (more[:, :SINGLES], more[:, SINGLES:])]
-    return np.maximum(sides[0], -(-sides[1] // 2))
+def least_distances(asked: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Lower bounds of the edit distances between all rows of asked and codes.
+
+    An edit takes away, and adds, at most one character and two pairs. What two texts have in common
+    is at most what their levels share and what asked has beyond them.
+    """
+    own, beyond = _levels(asked)
+    other, _ = _levels(codes)
+    size, others = (asked >= 0).sum(axis=1)[:, None], (codes >= 0).sum(axis=1)[None, :]
+    common = [own[:, part].reshape(len(own), -1) @ other[:, part].reshape(len(other), -1).T + more[:, None]
+              for part, more in zip((slice(0, SINGLES), slice(SINGLES, None)), beyond)]
+    longer = np.maximum(size, others)
+    return np.maximum(longer - common[0], np.ceil((longer - 1 - common[1]) / 2)).astype(np.int16)
 
 
 def edit_distances(text: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Insertions, deletions and replacements between text and each row of codes."""
-    codes = codes[:, :max(1, lengths.max(initial=0))]
-    steps = np.arange(codes.shape[1] + 1)
-    row = np.tile(steps, (len(codes), 1))
-    for k, letter in enumerate(text, 1):
-        new = np.empty_like(row)
-        new[:, 0] = k
-        new[:, 1:] = np.minimum(row[:, 1:] + 1, row[:, :-1] + (codes != letter))
-        row = np.minimum.accumulate(new - steps, axis=1) + steps
-    return row[np.arange(len(codes)), lengths]
+    """Insertions, deletions and replacements between text and each row of codes.
+
+    Bit k of ``up`` and ``down`` says whether the distance rises or falls from the first k to the
+    first k + 1 characters of text (Myers, 1999), for all rows at once. Texts of more than 64
+    characters need Python's own integers.
+    """
+    if not len(text):
+        return lengths
+    kind = np.uint64 if len(text) <= 64 else object
+    number = (lambda n: np.uint64(n)) if kind is np.uint64 else int
+    full, top, one = number((1 << len(text)) - 1), number(1 << (len(text) - 1)), number(1)
+    letters, letter_of = np.unique(text, return_inverse=True)
+    places = np.array([sum(1 << int(k) for k in np.flatnonzero(letter_of == n)) for n in range(len(letters))] + [0], dtype=kind)
+    codes = codes[:, :lengths.max(initial=0)]
+    at = np.minimum(np.searchsorted(letters, codes), len(letters) - 1)
+    at[letters[at] != codes] = len(letters)
+    up, down = np.full(len(codes), full, dtype=kind), np.full(len(codes), number(0), dtype=kind)
+    distance = np.full(len(codes), len(text))
+    for step, column in enumerate(at.T):
+        same = places[column]
+        level = ((((same & up) + up) & full) ^ up) | same
+        rise, fall = down | (full & ~(level | up)), up & level
+        distance += np.where(step < lengths, ((rise & top) != 0).astype(int) - ((fall & top) != 0), 0)
+        rise, fall, both = ((rise << one) | one) & full, (fall << one) & full, same | down
+        up, down = fall | (full & ~(both | rise)), rise & both
+    return distance
 
 
 def _closest(titles: pa.Table, asked: pa.Table) -> pa.Table:
@@ -96,18 +124,18 @@ def _closest(titles: pa.Table, asked: pa.Table) -> pa.Table:
     found = []
     if titles.num_rows and asked.num_rows:
         codes, lengths = _codes(titles.column("text").to_pylist())
-        bins, ids = _bins(codes), titles.column("item_id").to_numpy()
-        for text in asked.column("text").to_pylist():
-            own = _codes([text])[0]
-            bounds = least_distances(bins, _bins(own))
+        wanted, sizes = _codes(asked.column("text").to_pylist())
+        ids, names_of = titles.column("item_id").to_numpy(), titles.column("title")
+        for text, own, size, bounds in zip(asked.column("text").to_pylist(), wanted, sizes, least_distances(wanted, codes)):
             order = np.argsort(bounds, kind="stable")
-            best, done, size = (np.inf, 0, 0), 0, FIRST_BATCH
+            best, done, batch = (np.inf, 0, 0), 0, FIRST_BATCH
             while done < len(order) and bounds[order[done]] <= best[0]:
-                some = order[done:done + size]
-                distances = edit_distances(own[0][:len(text)], codes[some], lengths[some])
+                some = order[done:done + batch]
+                some = some[bounds[some] <= best[0]]
+                distances = edit_distances(own[:size], codes[some], lengths[some])
                 first = np.lexsort((ids[some], distances))[0]
                 best = min(best, (int(distances[first]), int(ids[some[first]]), int(some[first])))
-                done, size = done + size, 2 * size
-            found.append((text, best[0], best[1], titles.column("title")[best[2]].as_py()))
+                done, batch = done + batch, 2 * batch
+            found.append((text, best[0], best[1], names_of[best[2]].as_py()))
     columns = zip(*found) if found else ((),) * 4
     return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.int64(), pa.string()))], names=names)

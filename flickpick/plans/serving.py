@@ -105,7 +105,7 @@ def serve_cold_users_by_profile(spark: SparkSession, data_dir: str) -> DataFrame
     """Requests of users without ratings, answered with the taste of others in their occupation."""
     ratings, users, occupations = read_valid_ratings(spark, data_dir), read_users(spark, data_dir), read_occupations(spark, data_dir)
     lists = taste_lists(ratings, users, occupations, read_movies(spark, data_dir), read_genres(spark, data_dir))
-    cold = read_requests(spark, data_dir).join(ratings.select("user_id").distinct(), "user_id", "left_anti")
+    cold = read_requests(spark, data_dir).drop("title").join(ratings.select("user_id").distinct(), "user_id", "left_anti")
     return (cold.join(known_occupations(users, occupations), "user_id").join(F.broadcast(lists), "occupation")
             .select("request_id", "rank", "item_id", "title", "score"))
 

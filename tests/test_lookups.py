@@ -14,8 +14,9 @@ from flickpick.operators.item_neighbours import item_factor_neighbours
 from flickpick.operators.profiles import taste_lists
 from flickpick.operators.titles import closest_titles, comparable
 from flickpick.plans.collaborative import fit_cf
+from flickpick.plans.serving import serve_cold_users_by_profile, suggest_titles
 from flickpick.sources.folders import load_data_folder
-from flickpick.sources.tables import (GENRE_FLAGS, read_genres, read_movies, read_occupations, read_requests, read_table, read_users,
+from flickpick.sources.tables import (GENRE_FLAGS, read_genres, read_movies, read_occupations, read_requests, read_users,
                                       read_valid_ratings)
 
 
@@ -102,3 +103,17 @@ def test_raw_folder_keeps_every_character(spark, tmp_path):
     bits = [k % 2 for k in range(19)]
     first = (1, 5, 100, '"Caf\xe9" \\n, \x85\xa0 ', "01-Jan-1999", 'http://x/?a="b"', bits)
     assert got == [first, first, (2, 0, 0, "  two  spaces ", None, "\r", bits), (3, 10, -1, None, None, "\\", bits)]
+
+
+def test_cold_requests_and_missing_titles(spark, sf0001):
+    requests = read_requests(spark, sf0001).toPandas()
+    rated = set(read_valid_ratings(spark, sf0001).toPandas().user_id)
+    codes = set(read_occupations(spark, sf0001).toPandas().occupation)
+    users = {u.user_id: u.occupation.strip().lower() for u in read_users(spark, sf0001).toPandas().itertuples() if u.occupation}
+    cold = {r.request_id for r in requests.itertuples() if r.user_id not in rated and users.get(r.user_id) in codes}
+    got = serve_cold_users_by_profile(spark, sf0001).toPandas()
+    assert set(got.request_id) <= cold and len(got) == 10 * got.request_id.nunique() > 0
+    known = set(read_movies(spark, sf0001).toPandas().title)
+    missing = Counter(t for t in requests.title if t is not None and t not in known)
+    suggested = suggest_titles(spark, sf0001).toPandas()
+    assert dict(zip(suggested.title, suggested.n_requests)) == missing and set(suggested.suggestion) <= known
