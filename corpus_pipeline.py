@@ -20,8 +20,8 @@ from flickpick.llm.tables import stored
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep. Null and toxic texts go."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    model, toxic = quality_rules.train(docs, labels), quality_rules.train(docs, labels, label="toxic", power=quality_rules.FEW_WORDS)
-    return quality_rules.rate(docs, model, toxic=toxic).where("rated.kept").select(docs.columns)
+    models = quality_rules.train_all(docs, labels, quality_rules.LABELS)
+    return quality_rules.rate(docs, models["quality"], toxic=models["toxic"]).where("rated.kept").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
