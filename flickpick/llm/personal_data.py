@@ -1,6 +1,6 @@
 """Personal data in texts: patterns for known kinds, and contexts that reveal others.
 
-Addresses, numbers and the like have a form of their own. Identifiers without one, such
+Addresses, numbers, keys and the like have a form of their own. Identifiers without one, such
 as account names, are found by bootstrapping: the word before each known entity becomes a
 context, contexts and the identifier-like words behind them form a graph, and a few Spark
 rounds pass confidence from known entities to contexts and on to new identifiers. Only
@@ -23,7 +23,10 @@ CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: A word of 6 to 40 characters with at least three digits.
 IDENTIFIER = r"(?<![^\s])(?=(?:[^\s0-9]*+[0-9]){3})[^\s]{6,40}+(?![^\s])"
-KINDS = ("email", "ip", "card", "phone", "identifier")
+#: At least 32 letters and digits in one run, with a letter and six digits: keys, tokens and digests.
+SECRET = r"(?<![A-Za-z0-9])(?=[0-9]*+[A-Za-z])(?=(?:[A-Za-z]*+[0-9]){6})[A-Za-z0-9]{32,}+"
+KINDS = ("email", "ip", "card", "phone", "identifier", "secret")
+PERSONAL = 4  # kinds of people's data with a form of their own
 
 MIN_CONFIDENCE = 0.6
 MIN_ENTITIES = 3
@@ -57,7 +60,7 @@ def _entities(docs: DataFrame, text: Column) -> DataFrame:
     Both are arrays of (start, end, kind, value, before), before being the word before. Each
     step is a column of its own, so that every pattern runs once over a text.
     """
-    patterns = (EMAIL, ADDRESS, CARD, PHONE, IDENTIFIER)
+    patterns = (EMAIL, ADDRESS, CARD, PHONE, IDENTIFIER, SECRET)
     kinds = range(len(patterns))
     out = docs.withColumn("_matches", F.array(*[F.regexp_extract_all(text, F.lit(p), F.lit(0)) for p in patterns]))
     match = [F.get("_matches", F.lit(k)) for k in kinds]
@@ -71,14 +74,14 @@ def _entities(docs: DataFrame, text: Column) -> DataFrame:
         pairs = F.zip_with(match[k], gap[k], lambda m, g: F.struct(m.alias("value"), F.right(g, F.lit(60)).alias("gap")))
         return F.filter(F.zip_with(pairs, F.get("_ends", F.lit(k)), lambda x, end: F.struct(
             (end - F.length(x["value"])).alias("start"), end.alias("end"), F.lit(k).alias("kind"), x["value"].alias("value"),
-            F.lower(F.regexp_extract(x["gap"], r"([^\s]+)\s+$", 1)).alias("before"))), lambda s: s["value"].isNotNull())
+            F.lower(F.regexp_extract(x["gap"], r"([^\s]+)\s+[\"'(]?$", 1)).alias("before"))), lambda s: s["value"].isNotNull())
 
     digits = lambda s: F.regexp_replace(s["value"], "[^0-9]", "")
     byte = lambda p: (F.length(F.ltrim(p, F.lit("0"))) <= 3) & (F.right(p, F.lit(3)).cast("int") <= 255)
     return out.withColumns({
         "_known": F.concat(spans(0), F.filter(spans(1), lambda s: F.forall(F.split(s["value"], r"\."), byte)),
                            F.filter(spans(2), lambda s: _luhn(digits(s))),
-                           F.filter(spans(3), lambda s: F.length(digits(s)).between(10, 15))),
+                           F.filter(spans(3), lambda s: F.length(digits(s)).between(10, 15)), spans(5)),
         "_other": spans(4)}).drop("_matches", "_gaps", "_ends")
 
 
@@ -143,11 +146,10 @@ def redacted(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts by kind, all spans, and the SHA-256 of those with a form of their own, for every document."""
+    """Counts of people's data by kind, all spans, and the SHA-256 of those counted, for every document."""
     found = find_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"))
     names = F.array(*map(F.lit, KINDS))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
     count = lambda k: F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}")
-    known = len(KINDS) - 1
-    return found.select("doc_id", *map(count, range(known)), F.sha2(listed(F.filter("spans", lambda s: s["kind"] < known)), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(count, range(PERSONAL)), F.sha2(listed(F.filter("spans", lambda s: s["kind"] < PERSONAL)), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))

@@ -57,3 +57,12 @@ def test_context_reveals_unseen_identifier(spark):
 
 def test_no_rows(spark):
     assert find_personal_data(spark.createDataFrame([], "id long, text string")).count() == 0
+
+
+def test_keys_are_masked_and_reveal_others(spark):
+    """Made-up keys. What mostly stands before them then reveals a shorter one."""
+    key = lambda i: f"{i:02d}{'0a1b2c3d4e' * 4}"[:40]
+    texts = [f'so token = "{key(i)}" it said' for i in range(9)] + ["token = pw12345x and", "x" * 50 + " 12345678901234567890123456789012345", None]
+    got = [r.text for r in redacted(spark.createDataFrame([(t,) for t in texts], "text string")).collect()]
+    assert got[:9] == ['so token = "<secret>" it said'] * 9
+    assert got[9:] == ["token = <identifier> and", *texts[10:]]
