@@ -22,6 +22,7 @@ The item dimension is broadcast (Q and V): its size is checked against
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -42,6 +43,10 @@ BROADCAST_LIMIT_BYTES = 1024 * 1024 * 1024
 # at least this many cells, and at least CELLS_PER_ITEM per item.
 MIN_CELLS_PER_PARTITION = 20_000
 CELLS_PER_ITEM = 2
+# And at most this many, whatever the number of cores: about 100 MB in one task.
+MAX_CELLS_PER_PARTITION = 4_000_000
+# A fit whose factors still move by more than this in its last pass is reported.
+SETTLED = 1e-3
 # Cap on the dense scores a task holds at once (doubles).
 SCORE_BLOCK_DOUBLES = 16 * 1024 * 1024
 # Rows x columns of the temporaries of one pass chunk: small enough to stay in cache.
@@ -432,7 +437,7 @@ def fit_svd(cells: DataFrame, rank: int, seed: int = 42, block_size: int | None
         n_cells = int(per_item["_n"].sum())
         per_part = max(MIN_CELLS_PER_PARTITION, CELLS_PER_ITEM * len(item_ids))
         limit = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        parts = max(1, min(limit, -(-n_cells // per_part)))
+        parts = max(1, min(limit, -(-n_cells // per_part)), -(-n_cells // MAX_CELLS_PER_PARTITION))
         cells = prepare_cells(cells, parts)
     n_users = cells.agg(F.countDistinct("user_id")).first()[0]
     n_items = len(item_ids)
@@ -482,4 +487,6 @@ def fit_svd(cells: DataFrame, rank: int, seed: int = 42, block_size: int | None
         if step == passes or moved < tol:
             break
         q = orthonormalise(z)
+    if np.isfinite(moved) and moved > SETTLED:
+        warnings.warn(f"the rank-{rank} factors still moved by {moved:.1e} in the last of {passes + 1} passes", stacklevel=2)
     return SvdModel(item_ids, v, sigma, cells)
