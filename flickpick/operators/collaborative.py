@@ -418,14 +418,51 @@ def load_svd(spark: SparkSession, folder: str, cells: DataFrame) -> SvdModel:
     return SvdModel(factors.column("item_id").to_numpy(), components, values, cells).over(cells)
 
 
+def _image(cells: DataFrame, n_parts: int, item_ids: np.ndarray, q: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``A^T A Q`` and ``Q^T A^T A Q`` for the matrix A of prepared ``cells``, in one Spark job."""
+    spark = cells.sparkSession
+    n_items, width = q.shape
+    # Small shares go straight to the driver; large ones are summed per item
+    # block on the executors first, so the driver receives one block of Q.
+    reduce_on_executors = n_parts * n_items * width * 8 > DIRECT_COLLECT_BYTES
+    block = max(1, REDUCE_GROUP_BYTES // max(1, n_parts * width * 8)) if reduce_on_executors else n_items
+    bc = spark.sparkContext.broadcast((item_ids, q))
+    shares = cells.mapInArrow(_pass_kernel(bc, n_items, block), "kind int, block long, data binary")
+    if reduce_on_executors:
+        shares = shares.groupBy("kind", "block").applyInPandas(_sum_shares, "kind int, block long, data binary")
+    table = shares.toArrow()
+    bc.destroy()
+    z = np.zeros((n_items, width))
+    gram = np.zeros((width, width))
+    for kind, blk, raw in zip(table.column("kind").to_pylist(), table.column("block").to_pylist(),
+                              table.column("data").to_pylist()):
+        arr = np.frombuffer(raw, dtype=np.float64)
+        if kind == 1:
+            gram += arr.reshape(width, width)
+        else:
+            rows = arr.reshape(-1, width)
+            z[blk * block: blk * block + len(rows)] += rows
+    return z, gram
+
+
+def _sized_parts(spark: SparkSession, n_cells: int, n_items: int) -> int:
+    """Partitions for that many cells: enough to keep tasks small, few enough to outweigh their shares."""
+    per_part = max(MIN_CELLS_PER_PARTITION, CELLS_PER_ITEM * n_items)
+    limit = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(1, min(limit, -(-n_cells // per_part)), -(-n_cells // MAX_CELLS_PER_PARTITION))
+
+
 def fit_svd(cells: DataFrame, rank: int, seed: int = 42, block_size: int | None = None,
-            iterations: int | None = None, prepared: bool = False, tol: float = 1e-8) -> SvdModel:
+            iterations: int | None = None, prepared: bool = False, tol: float = 1e-8,
+            start: tuple[np.ndarray, np.ndarray] | None = None) -> SvdModel:
     """Top-``rank`` right singular vectors of the zero-filled matrix of ``cells``.
 
     ``cells`` holds one row per (user_id, item_id) with the cell value in
     ``rating``. ``prepared=True`` means it already comes from :func:`prepare_cells`.
     Iteration stops early once the top-``rank`` Ritz subspace moves by less than
-    ``tol`` between passes, and after ``iterations`` passes at most.
+    ``tol`` between passes, and after ``iterations`` passes at most. It begins at
+    random, or with ``start``: sorted item ids and directions close to the answer, one
+    row per item. Items that ``start`` lacks begin at zero.
     """
     spark = cells.sparkSession
     # One job lists the items of the matrix (the row index of Q and V, sorted)
@@ -434,49 +471,27 @@ def fit_svd(cells: DataFrame, rank: int, seed: int = 42, block_size: int | None
     per_item = cells.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n")).toPandas()
     item_ids = np.sort(per_item["item_id"].to_numpy().astype(np.int64))
     if not prepared:
-        n_cells = int(per_item["_n"].sum())
-        per_part = max(MIN_CELLS_PER_PARTITION, CELLS_PER_ITEM * len(item_ids))
-        limit = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        parts = max(1, min(limit, -(-n_cells // per_part)), -(-n_cells // MAX_CELLS_PER_PARTITION))
-        cells = prepare_cells(cells, parts)
+        cells = prepare_cells(cells, _sized_parts(spark, int(per_item["_n"].sum()), len(item_ids)))
     n_users = cells.agg(F.countDistinct("user_id")).first()[0]
     n_items = len(item_ids)
     rank = int(min(rank, n_items, n_users))
-    width = int(min(block_size or default_block_size(rank), n_items, n_users))
-    width = max(width, rank)
+    rng = np.random.default_rng(seed)
+    if start is None:
+        width = max(int(min(block_size or default_block_size(rank), n_items, n_users)), rank)
+        first = rng.standard_normal((n_items, width))
+    else:
+        # Random columns next to the given ones, for directions that those lack.
+        first = np.hstack([_on_items(item_ids, *start), rng.standard_normal((n_items, rank)) / np.sqrt(n_items)])
+        width = first.shape[1]
     passes = iterations if iterations is not None else default_iterations(rank)
     _check_broadcast(n_items, width, "iterated block")
     ship_package(spark)
     n_parts = cells.rdd.getNumPartitions()
-    share_bytes = n_parts * n_items * width * 8
-    # Small shares go straight to the driver; large ones are summed per item
-    # block on the executors first, so the driver receives one block of Q.
-    reduce_on_executors = share_bytes > DIRECT_COLLECT_BYTES
-    block = max(1, REDUCE_GROUP_BYTES // max(1, n_parts * width * 8)) if reduce_on_executors else n_items
-    rng = np.random.default_rng(seed)
-    q = orthonormalise(rng.standard_normal((n_items, width)))
+    q = orthonormalise(first)
     previous = None
     v = sigma = None
     for step in range(passes + 1):
-        width = q.shape[1]
-        bc = spark.sparkContext.broadcast((item_ids, q))
-        shares = cells.mapInArrow(_pass_kernel(bc, n_items, block),
-                                  "kind int, block long, data binary")
-        if reduce_on_executors:
-            shares = shares.groupBy("kind", "block").applyInPandas(
-                _sum_shares, "kind int, block long, data binary")
-        table = shares.toArrow()
-        bc.destroy()
-        z = np.zeros((n_items, width))
-        gram = np.zeros((width, width))
-        for kind, blk, raw in zip(table.column("kind").to_pylist(), table.column("block").to_pylist(),
-                                  table.column("data").to_pylist()):
-            arr = np.frombuffer(raw, dtype=np.float64)
-            if kind == 1:
-                gram += arr.reshape(width, width)
-            else:
-                rows = arr.reshape(-1, width)
-                z[blk * block: blk * block + len(rows)] += rows
+        z, gram = _image(cells, n_parts, item_ids, q)
         # Rayleigh-Ritz on the current block: gram = Q^T A^T A Q.
         lam, w = np.linalg.eigh((gram + gram.T) / 2)
         order = np.argsort(lam)[::-1][:rank]
@@ -490,3 +505,37 @@ def fit_svd(cells: DataFrame, rank: int, seed: int = 42, block_size: int | None
     if np.isfinite(moved) and moved > SETTLED:
         warnings.warn(f"the rank-{rank} factors still moved by {moved:.1e} in the last of {passes + 1} passes", stacklevel=2)
     return SvdModel(item_ids, v, sigma, cells)
+
+
+def _on_items(item_ids: np.ndarray, known: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """``rows`` of the sorted ids ``known``, laid out for ``item_ids``; zeros for items without a row."""
+    out = np.zeros((len(item_ids), rows.shape[1]))
+    place = np.searchsorted(item_ids, known)
+    held = item_ids[np.minimum(place, len(item_ids) - 1)] == known
+    out[place[held]] = rows[held]
+    return out
+
+
+def update_svd(model: SvdModel, before: DataFrame, after: DataFrame, cells: DataFrame, rank: int) -> SvdModel:
+    """``model`` brought up to date with changed ratings, from its factors instead of a new fit.
+
+    ``before`` and ``after`` hold all old and new cells of the users whose ratings changed;
+    ``cells`` those of everybody after the change. As ``A^T A V = V S^2``, the new matrix's image
+    of V is known from the old factors and the changed users alone. The old factors and
+    that image already span the new ones to about 0.1%; a few passes over ``cells`` settle them.
+    """
+    spark = cells.sparkSession
+    sides = [side.select("user_id", "item_id", "rating") for side in (before, after)]
+    items = sides[1].select("item_id").distinct().toPandas()["item_id"].to_numpy()
+    item_ids = np.union1d(model.item_ids, items.astype(np.int64))
+    v = _on_items(item_ids, model.item_ids, model.components)
+    _check_broadcast(len(item_ids), 3 * v.shape[1], "updated block")
+    ship_package(spark)
+    image = v * model.singular_values ** 2
+    for sign, side in zip((-1, 1), sides):
+        parts = _sized_parts(spark, side.count(), len(item_ids))
+        kept = prepare_cells(side, parts)
+        image += sign * _image(kept, parts, item_ids, v)[0]
+        kept.unpersist()
+    scale = np.maximum(np.linalg.norm(image, axis=0), np.finfo(float).tiny)
+    return fit_svd(cells, rank, start=(item_ids, np.hstack([v, image / scale])), tol=SETTLED)

@@ -44,12 +44,16 @@ def answer(requests: DataFrame, user_lists: DataFrame, title_lists: DataFrame,
     blended = joined.select("request_id", F.when(F.col("cf").isNull(), _entries(F.slice("content", 1, n), "content"))
                             .when(F.col("content").isNull(), own).alias("single"),
                             F.concat(own, _entries(F.slice("content", 1, take[1]), "content")).alias("both"))
-    titles = F.transform("both", lambda e: e["title"])
-    first = F.filter("both", lambda e, i: e["title"].isNull() | (F.array_position(titles, e["title"]) == i + 1))
-    entries = F.coalesce("single", F.slice(first, 1, n))
+    entries = F.coalesce("single", F.slice(first_of_titles(F.col("both")), 1, n))
     return (blended.select("request_id", F.posexplode(entries).alias("place", "entry"))
             .select("request_id", (F.col("place") + 1).cast("bigint").alias("rank"), "entry.*"))
 
 
+def first_of_titles(entries: Column) -> Column:
+    """Entries without those whose title came before; null titles all stay."""
+    titles = F.transform(entries, lambda e: e["title"])
+    return F.filter(entries, lambda e, i: e["title"].isNull() | (F.array_position(titles, e["title"]) == i + 1))
+
+
 def _entries(items: Column, source: str) -> Column:
     return F.transform(items, lambda e: F.struct(e["item_id"].alias("item_id"), e["title"].alias("title"), F.lit(source).alias("source")))

@@ -7,11 +7,16 @@ partition is sorted, and ``monotonically_increasing_id`` yields the partition id
 and the local position. A small table of per-partition (and per-key) counts turns
 those into exact ordinals. Only that table of counts is windowed, and it has one
 row per partition and key.
+
+Where only a few cuts in the order matter, :func:`with_part` counts rows by bucket and
+orders those buckets alone that hold a cut.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,6 +70,36 @@ def with_ordinal(df: DataFrame, order_by: Sequence[Column], partition_by: Sequen
     return out.drop(*drop)
 
 
+def with_part(df: DataFrame, order_by: Sequence[Column], bucket: Column, cuts: Callable[[int], Sequence[int]],
+              name: str = "part") -> DataFrame:
+    """Add ``name``: how many of the cuts lie before the row in ``order_by``.
+
+    ``cuts`` takes the number of rows and returns positions: a cut at c lies after the c-th row.
+    ``bucket`` is a whole number that never falls along the order, with a bounded number of values.
+    Rows are counted by bucket; only buckets that a cut splits are ordered, and all others get
+    their part by comparing buckets. Among rows equal in the order, any may come first.
+    """
+    marked = df.withColumn("_bucket", bucket)
+    counts = sorted(tuple(r) for r in marked.groupBy("_bucket").count().collect())
+    ends = list(accumulate(n for _, n in counts))
+    if not counts:
+        return df.withColumn(name, F.lit(0))
+    split, before = [], []
+    for cut in cuts(ends[-1]):
+        at = next((i for i, end in enumerate(ends) if end >= cut), len(ends) - 1)
+        inside = cut - (ends[at] - counts[at][1])
+        split.append((counts[at][0], inside, inside < counts[at][1]))
+        before.append(F.col("_bucket") > counts[at][0])
+    total = lambda tests: reduce(Column.__add__, [t.cast("int") for t in tests], F.lit(0))
+    edges = sorted({b for b, _, cuts_through in split if cuts_through})
+    whole = marked.where(~F.col("_bucket").isin(edges)).withColumn(name, total(before))
+    if not edges:
+        return whole.drop("_bucket")
+    placed = with_ordinal(marked.where(F.col("_bucket").isin(edges)), order_by, partition_by=["_bucket"], name="_place")
+    inner = [(F.col("_bucket") > b) | ((F.col("_bucket") == b) & (F.col("_place") > inside)) for b, inside, _ in split]
+    return whole.unionByName(placed.withColumn(name, total(inner)).drop("_place")).drop("_bucket")
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
     cond = None
     renamed = right

@@ -2,20 +2,26 @@
 
 ``randomSplit`` gives only approximately sized sides and depends on the
 partitioning. These splits are exact: rows are ordered by a seeded MD5 hash or by
-file order, and exact ordinals come from :func:`with_ordinal`, which never moves
-all rows into one task.
+file order. Holdouts and folds only count rows along that order and sort the few
+around each cut; per-user holdouts number all rows with :func:`with_ordinal`, which
+never moves all of them into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flickpick.functions.columns import file_order, holdout_hash_parts
-from flickpick.operators.ordinals import with_ordinal
+from flickpick.operators.ordinals import with_ordinal, with_part
 
 UA_PRESET = ("ua", 1, 10, 100000)
 UB_PRESET = ("ub", 11, 20, 100000)
+# Buckets in which rows are counted: 2^16 of the hash, and the days of about 180 years.
+HASH_BUCKET_BITS = 16
+LAST_DAY = 65535
 
 
 def random_holdout(ratings: DataFrame, test_fraction: float = 0.25, seed: int = 42) -> DataFrame:
@@ -29,10 +35,9 @@ def random_holdout(ratings: DataFrame, test_fraction: float = 0.25, seed: int =
     order = [F.col("_h1").asc(), F.col("_h2").asc(), F.col("unix_timestamp").asc_nulls_first(),
              F.col("rating").asc_nulls_first()]
     hashed = ratings.withColumn("_h1", high).withColumn("_h2", low)
-    ranked = with_ordinal(hashed, order, name="_o", total="_n_rows")
-    cut = F.ceil(F.lit(test_fraction) * F.col("_n_rows"))
-    return (ranked.withColumn("split", F.when(F.col("_o") <= cut, "test").otherwise("train"))
-            .drop("_h1", "_h2", "_o", "_n_rows"))
+    parts = with_part(hashed, order, F.shiftright("_h1", 32 - HASH_BUCKET_BITS), lambda n: [ceil(test_fraction * n)], "_part")
+    return (parts.withColumn("split", F.when(F.col("_part") == 0, "test").otherwise("train"))
+            .drop("_h1", "_h2", "_part"))
 
 
 def kfold(ratings: DataFrame, k: int = 5) -> DataFrame:
@@ -41,9 +46,22 @@ def kfold(ratings: DataFrame, k: int = 5) -> DataFrame:
     With ordinal o of N rows, fold = floor((o - 1) * k / N) + 1, so fold sizes
     differ by at most one.
     """
-    ranked = with_ordinal(ratings, file_order(), name="_o", total="_n_rows")
-    fold = (F.floor((F.col("_o") - 1) * k / F.col("_n_rows")) + 1).cast("int")
-    return ranked.withColumn("fold", fold).drop("_o", "_n_rows")
+    ends = lambda n: [-(-fold * n // k) for fold in range(1, k)]
+    return (with_part(ratings, file_order(), day_bucket(), ends, "_part")
+            .withColumn("fold", (F.col("_part") + 1).cast("int")).drop("_part"))
+
+
+def time_holdout(ratings: DataFrame, test_fraction: float = 0.25) -> DataFrame:
+    """Add ``split``: the last ``ceil(test_fraction * N)`` rows of file order are test."""
+    parts = with_part(ratings, file_order(), day_bucket(), lambda n: [n - ceil(test_fraction * n)], "_part")
+    return parts.withColumn("split", F.when(F.col("_part") == 0, "train").otherwise("test")).drop("_part")
+
+
+def day_bucket(ts: str = "unix_timestamp") -> Column:
+    """The day of an event time, for counting along file order: missing times first, far ones together."""
+    day = F.floor(F.col(ts) / 86400)
+    # greatest and least skip nulls, so missing times are told apart first.
+    return F.when(day.isNull(), -1).otherwise(F.greatest(F.lit(0), F.least(F.lit(LAST_DAY), day))).cast("bigint")
 
 
 def user_holdout(ratings: DataFrame, start: int, stop: int, max_test: int = 0) -> DataFrame:

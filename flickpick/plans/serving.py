@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from flickpick.operators.collaborative import SvdModel, fit_svd, load_svd
+from flickpick.operators.collaborative import SvdModel, fit_svd, load_svd, update_svd
 from flickpick.operators.content import ContentModel
 from flickpick.operators.interactions import rating_matrix
 from flickpick.operators.lists import answer, as_arrays, read_lists, write_lists
@@ -76,6 +76,19 @@ def serve_from_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/answers")
 
 
+def _new_totals(checked: DataFrame) -> DataFrame:
+    """(user_id, item_id, total, n_ratings) of the valid lines among checked ones."""
+    return checked.where(F.col("reason").isNull()).groupBy("user_id", "item_id").agg(
+        F.sum("rating").cast("double").alias("total"), F.count(F.lit(1)).alias("n_ratings"))
+
+
+def _merged(cells: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored cells with new ratings added: each cell is again the mean of all its ratings."""
+    old = cells.select("user_id", "item_id", (F.col("rating") * F.col("n_ratings")).alias("total"), "n_ratings")
+    return old.unionByName(fresh).groupBy("user_id", "item_id").agg(
+        (F.sum("total") / F.sum("n_ratings")).alias("rating"), F.sum("n_ratings").alias("n_ratings"))
+
+
 def update_lists(spark: SparkSession, folder: str, lines: DataFrame, update: int) -> None:
     """Replace the stored lists of all users with a valid line in ``lines``, newcomers included.
 
@@ -83,13 +96,9 @@ def update_lists(spark: SparkSession, folder: str, lines: DataFrame, update: int
     factors lack are left out. Only the lists of these users are written.
     """
     checked = check_feed_lines(lines, ["file_name", "line_no"]).persist()
-    fresh = checked.where(F.col("reason").isNull()).groupBy("user_id", "item_id").agg(
-        F.sum("rating").cast("double").alias("total"), F.count(F.lit(1)).alias("n_ratings"))
-    old = (spark.read.parquet(f"{folder}/cells").join(fresh.select("user_id").distinct(), "user_id", "left_semi")
-           .select("user_id", "item_id", (F.col("rating") * F.col("n_ratings")).alias("total"), "n_ratings"))
-    both = old.unionByName(fresh).groupBy("user_id", "item_id").agg(
-        (F.sum("total") / F.sum("n_ratings")).alias("rating"))
-    write_lists(load_svd(spark, folder, both).recommend(10), f"{folder}/lists", update)
+    fresh = _new_totals(checked)
+    old = spark.read.parquet(f"{folder}/cells").join(fresh.select("user_id").distinct(), "user_id", "left_semi")
+    write_lists(load_svd(spark, folder, _merged(old, fresh)).recommend(10), f"{folder}/lists", update)
     checked.unpersist()
 
 
@@ -101,6 +110,34 @@ def update_lists_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lists(spark, f"{folder}/lists", update=1)
 
 
+def update_cf_model(spark: SparkSession, folder: str, lines: DataFrame, updated: str, rank: int = DEFAULT_RANK) -> None:
+    """Write the model stored under ``folder``, brought up to date with the valid ``lines``, to ``updated``.
+
+    That folder gets the merged ratings and the factors of all users and movies, old and new ones,
+    and can be updated in turn. The stored factors are the start, so there is no new fit.
+    """
+    checked = check_feed_lines(lines, ["file_name", "line_no"]).persist()
+    fresh, old = _new_totals(checked), spark.read.parquet(f"{folder}/cells")
+    _merged(old, fresh).write.parquet(f"{updated}/cells")
+    users = fresh.select("user_id").distinct()
+    cells = spark.read.parquet(f"{updated}/cells")
+    before, after = (side.join(users, "user_id", "left_semi") for side in (old, cells))
+    model = update_svd(load_cf_model(spark, folder), before, after, cells.select("user_id", "item_id", "rating"), rank)
+    model.save(updated)
+    model.user_factors().write.parquet(f"{updated}/user_factors")
+    checked.unpersist()
+
+
+def update_model_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Singular values of the stored CF model and of the same model after the rating feed was taken in."""
+    folder = scratch_path(spark, "models")
+    store_cf_model(read_valid_ratings(spark, data_dir), f"{folder}/stored")
+    update_cf_model(spark, f"{folder}/stored", read_table(spark, data_dir, "rating_lines"), f"{folder}/updated")
+    stored = spark.read.parquet(f"{folder}/stored/singular_values").withColumnRenamed("singular_value", "stored_value")
+    return spark.read.parquet(f"{folder}/updated/singular_values").join(stored, "dim", "left").select(
+        "dim", "stored_value", "singular_value")
+
+
 def serve_cold_users_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests of users without ratings, answered with the taste of others in their occupation."""
     ratings, users, occupations = read_valid_ratings(spark, data_dir), read_users(spark, data_dir), read_occupations(spark, data_dir)

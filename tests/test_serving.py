@@ -77,3 +77,43 @@ def test_explanations_are_the_largest_parts(spark, sf0001, plain):
         rated = matrix.loc[r.user_id].to_numpy() > 0
         assert abs(parts.sum() - r.score) < 1e-6 and abs(parts[rated].max() - r.contribution) < 1e-6
         assert abs(parts[place[r.because_item_id]] - r.contribution) < 1e-6
+
+
+def _singular_values(matrix: pd.DataFrame) -> np.ndarray:
+    return np.linalg.svd(matrix.to_numpy(), compute_uv=False)
+
+
+def _matrix(ratings: pd.DataFrame) -> pd.DataFrame:
+    return ratings.pivot_table(index="user_id", columns="item_id", values="rating", aggfunc="mean").fillna(0.0)
+
+
+def test_updated_model_matches_a_full_fit(spark, sf0001, stored, tmp_path):
+    ratings = read_valid_ratings(spark, sf0001).select("user_id", "item_id", "rating").toPandas()
+    pick = np.random.default_rng(5)
+    # Made-up ratings: known and new users, on known and new movies.
+    users = np.append(pick.choice(ratings.user_id, 300), np.full(40, 77777777))
+    items = np.append(pick.choice(ratings.item_id, 320), 900000000 + np.arange(20))
+    fresh = pd.DataFrame({"user_id": users, "item_id": items, "rating": pick.integers(1, 6, 340)})
+    lines = [("f", k, f"{r.user_id}\t{r.item_id}\t{r.rating}\t1000") for k, r in enumerate(fresh.itertuples())] + [("f", 999, "junk")]
+    table = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    serving.update_cf_model(spark, stored, table, f"{tmp_path}/new")
+    matrix = _matrix(pd.concat([ratings, fresh]))
+    got = spark.read.parquet(f"{tmp_path}/new/singular_values").orderBy("dim").toPandas().singular_value
+    assert np.allclose(got, _singular_values(matrix)[:10], rtol=1e-4)
+    for side, ids in (("user", matrix.index), ("item", matrix.columns)):
+        assert sorted(r[0] for r in spark.read.parquet(f"{tmp_path}/new/{side}_factors").select(f"{side}_id").collect()) == sorted(ids)
+    nothing = table.where("line = 'junk'")
+    serving.update_cf_model(spark, f"{tmp_path}/new", nothing, f"{tmp_path}/same")
+    same = spark.read.parquet(f"{tmp_path}/same/singular_values").orderBy("dim").toPandas().singular_value
+    assert np.allclose(same, got, rtol=1e-4)
+
+
+def test_update_finds_directions_that_a_small_model_lacks(spark, tmp_path):
+    ratings = spark.createDataFrame([(1, 1, 5), (1, 2, 3), (2, 2, 4)], "user_id long, item_id long, rating int")
+    serving.store_cf_model(ratings, f"{tmp_path}/old")
+    lines = [("f", k, f"{u}\t{i}\t{1 + (u * i) % 5}\t1000") for k, (u, i) in enumerate((u, i) for u in range(2, 8) for i in range(2, 9))]
+    serving.update_cf_model(spark, f"{tmp_path}/old", spark.createDataFrame(lines, "file_name string, line_no long, line string"), f"{tmp_path}/new")
+    both = pd.concat([ratings.toPandas(), pd.DataFrame([line.split("\t")[:3] for _, _, line in lines], columns=["user_id", "item_id", "rating"]).astype(int)])
+    expected = _singular_values(_matrix(both))
+    got = spark.read.parquet(f"{tmp_path}/new/singular_values").orderBy("dim").toPandas().singular_value
+    assert np.allclose(got, expected[:len(got)], atol=1e-3) and np.allclose(expected[len(got):], 0, atol=1e-9)
