@@ -6,17 +6,34 @@ data is masked in what is left, and the mix is drawn last, from final texts.
 
 Each stage takes (spark, docs, tables folder) and returns a DataFrame with the columns of
 documents. run() writes every stage's result to the shared checkpoint folder and reads it
-again, so a lost executor costs no more than the stage it worked on.
+again, so a lost executor costs no more than the stage it worked on. Columns that no stage
+reads come back unchanged, whatever their names.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flickpick.llm import benchmark_leaks, mixing, near_copies, personal_data, quality_rules
 from flickpick.llm.tables import stored
 
 
+READ = ("doc_id", "source", "text")
+
+
+def keeps_columns(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """The stage, with columns that it doesn't read renamed meanwhile, so that its operator's columns replace none."""
+    @wraps(stage)
+    def renamed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = [c if c in READ else f"kept_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), sf_dir).toDF(*docs.columns)
+    return renamed
+
+
+@keeps_columns
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep. Null and toxic texts go."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
@@ -24,6 +41,7 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality_rules.rate(docs, models["quality"], toxic=models["toxic"]).where("rated.kept").select(docs.columns)
 
 
+@keeps_columns
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest id.
 
@@ -36,17 +54,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return keyed.join(first, key, "left_semi").dropDuplicates(key).select(docs.columns)
 
 
+@keeps_columns
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     found = benchmark_leaks.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return found.where(F.size("leaks") == 0).select(docs.columns)
 
 
+@keeps_columns
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
     return personal_data.redacted(docs)
 
 
+@keeps_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it."""
     mixed = mixing.mix(docs)

@@ -35,12 +35,14 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
     target stops at twice its source's words, and what is left goes to the others. copies
     is 0, 1 or 2. Reruns agree. Rows with the same id and text have the same number of
     copies, so a source made of few such rows may miss its target by one group of them.
-    An existing column mix is replaced.
+    An existing column mix is replaced; all others stay, whatever their names.
     """
-    marked = docs.drop("mix").withColumns({
-        "_size": F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long"),
-        "_group": F.coalesce(F.concat(F.lit("="), F.col(source_column).cast("string")), F.lit("")),
-        "_key": F.xxhash64(id_column, text_column)})
+    columns = [c for c in docs.columns if c != "mix"]
+    own = {c: f"doc_{i}" for i, c in enumerate(columns)}
+    marked = docs.drop("mix").toDF(*own.values()).withColumns({
+        "_size": F.coalesce(F.regexp_count(own[text_column], F.lit(WORD)), F.lit(0)).cast("long"),
+        "_group": F.coalesce(F.concat(F.lit("="), F.col(own[source_column]).cast("string")), F.lit("")),
+        "_key": F.xxhash64(own[id_column], own[text_column])})
     sizes = stored(marked.select(F.col("_size").alias("size"), F.col("_group").alias("group"), F.col("_key").alias("key")), "sizes")
     plan = whole_copies(sizes, tilts(sizes, targets(sizes, weights, share)))
     plan = plan.select(*[F.col(c).alias(f"_{c}") for c in plan.columns])
@@ -48,7 +50,7 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
     offers = [F.when(F.struct(_place(k, size, key, "_"), key) <= F.struct("_cut.place", "_cut.key"), 1).otherwise(0) for k in (1, 2)]
     copies = F.when(size == 0, 1).otherwise(offers[0] + offers[1] + F.array_contains("_filled", key).cast("int"))
     joined = marked.join(plan, "_group")
-    return joined.select(*[c for c in docs.columns if c != "mix"], F.struct(
+    return joined.select(*[F.col(name).alias(c) for c, name in own.items()], F.struct(
         copies.alias("copies"), size.alias("size"), F.col("_source_size").alias("source_size"), F.col("_target").alias("target")).alias("mix"))
 
 

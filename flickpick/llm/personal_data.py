@@ -135,14 +135,35 @@ def redacted(docs: DataFrame, text_column: str = "text") -> DataFrame:
     Spans that overlap leave one mark. Null texts stay null.
     """
     text = F.col(text_column)
-    names = F.array(*[F.lit(f"<{k}>") for k in KINDS])
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    step = lambda a, s: F.struct(
-        F.when(s["start"] < a["at"], a["out"]).otherwise(F.concat(a["out"], F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.get(names, s["kind"]))).alias("out"),
-        F.greatest(a["at"], s["end"]).alias("at"))
-    clean = F.aggregate("spans", start, step, lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))))
     found = find_personal_data(docs, text_column)
-    return found.withColumn(text_column, F.when(F.size("spans") > 0, clean).otherwise(text)).select(docs.columns)
+    return found.withColumn(text_column, F.when(F.size("spans") > 0, _masked(text, F.col("spans"))).otherwise(text)).select(docs.columns)
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """text with its spans, in order, replaced by their kinds.
+
+    Finding a place in a text takes time in proportion to what stands before it, so each CHUNK
+    of spans works on its own piece of the text: from where the spans before it end to where its own do.
+    """
+    names = F.array(*[F.lit(f"<{k}>") for k in KINDS])
+    reach = lambda many: F.coalesce(F.array_max(F.transform(F.slice(spans, F.lit(1), many), lambda s: s["end"])), F.lit(0))
+    cuts = F.transform(F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / CHUNK).cast("int")), lambda i: F.struct(
+        reach(i * CHUNK).alias("start"),
+        F.when((i + 1) * CHUNK >= F.size(spans), F.length(text)).otherwise(reach((i + 1) * CHUNK)).alias("end"),
+        F.slice(spans, i * CHUNK + 1, F.lit(CHUNK)).alias("spans")))
+    pieces = F.transform(cuts, lambda c: F.struct(
+        c["start"].alias("start"), c["spans"].alias("spans"), F.substring(text, c["start"] + 1, c["end"] - c["start"]).alias("text")))
+
+    def mask(piece: Column) -> Column:
+        begin = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+        step = lambda a, s: F.struct(
+            F.when(s["start"] - piece["start"] < a["at"], a["out"]).otherwise(F.concat(
+                a["out"], F.substring(piece["text"], a["at"] + 1, s["start"] - piece["start"] - a["at"]), F.get(names, s["kind"]))).alias("out"),
+            F.greatest(a["at"], s["end"] - piece["start"]).alias("at"))
+        return F.aggregate(piece["spans"], begin, step,
+                           lambda a: F.concat(a["out"], F.substring(piece["text"], a["at"] + 1, F.length(piece["text"]))))
+
+    return F.array_join(F.transform(pieces, mask), "")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
