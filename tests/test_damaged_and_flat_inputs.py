@@ -12,7 +12,7 @@ from flickpick.operators.ordinals import with_ordinal
 from flickpick.operators.sketches import approx_top_items
 from flickpick.sources.archives import check_archives, read_archive_member
 from flickpick.streaming import jobs
-from flickpick.streaming.tables import VersionedTable
+from flickpick.streaming.tables import newest
 
 
 def test_damaged_archive_gives_no_lines(spark):
@@ -47,7 +47,7 @@ def test_histogram_stream_over_part_files_with_null_ratings(spark, scratch_dir):
     rows = [(i, i, None if i % 3 == 0 else i % 5 + 1, i) for i in range(60)]
     spark.createDataFrame(rows, jobs.RATINGS_SCHEMA).repartition(4).write.parquet(f"{scratch_dir}/ratings.parquet")
     jobs.rating_distribution_stream(spark, scratch_dir, f"{scratch_dir}/chk", f"{scratch_dir}/out", "ratings.parquet", max_files=1)
-    got = {r.rating: r.n_ratings for r in VersionedTable(spark, f"{scratch_dir}/out").read().collect()}
+    got = {r.rating: r.n_ratings for r in newest(spark.read.parquet(f"{scratch_dir}/out"), ["rating"]).collect()}
     expected: dict = {}
     for _, _, rating, _ in rows:
         expected[rating] = expected.get(rating, 0) + 1
