@@ -1,12 +1,12 @@
 """Personal data in texts: patterns for known kinds, and contexts that reveal others.
 
 Addresses, numbers, keys and the like have a form of their own. Identifiers without one, such
-as account names, are found by bootstrapping: the word before each known entity becomes a
-context, contexts and the identifier-like words behind them form a graph, and a few Spark
-rounds pass confidence from known entities to contexts and on to new identifiers. Only
-contexts that are mostly followed by confident entities reveal new ones.
+as account names, are found by bootstrapping: the words before known entities become contexts,
+and contexts and the identifier-like words behind them form a graph. A context that is mostly
+followed by sure entities makes all identifiers behind it sure. These speak for further
+contexts in turn, until a round finds nothing new. What was found is marked wherever it stands.
 
-Everything is a Spark SQL expression or a join of counts; texts are never shuffled.
+Everything is Spark SQL expressions and joins of tables, none of which is held in one place.
 """
 
 from __future__ import annotations
@@ -30,8 +30,6 @@ PERSONAL = 4  # kinds of people's data with a form of their own
 
 MIN_CONFIDENCE = 0.6
 MIN_ENTITIES = 3
-MIN_SHARE = 0.002
-ROUNDS = 3
 CHUNK = 256
 
 
@@ -40,18 +38,23 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     Places count characters from 0, end exclusive; kind is a place in KINDS. Null and empty
     texts have no spans. A revealed identifier never touches a span with a form of its own.
-    A context must precede at least MIN_ENTITIES different entities and MIN_SHARE of all
-    known ones, which bounds the contexts to 1 / MIN_SHARE whatever the input. Existing
-    columns spans, _known, _other, _matches, _gaps and _ends are replaced.
+    Patterns run once over each text, and equal texts share what was found in them. Existing
+    columns spans, _text and _seed are replaced.
     """
-    marked = _entities(docs, F.coalesce(F.col(text_column), F.lit("")))
-    contexts = revealing_contexts(marked.select("_known", "_other", F.lower(text_column).alias("text")))
-    other = F.filter("_other", lambda s: s["before"].isin(contexts) & _apart(s, F.col("_known")))
-    spans = F.concat("_known", other) if contexts else F.col("_known")
-    return marked.withColumn("spans", F.array_sort(
-        F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])),
-        lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"]))
-    ).drop("_known", "_other")
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    key = {"_text": F.xxhash64(text), "_seed": F.xxhash64(F.lit(1), text)}  # two hashes, so that no two texts are mixed up
+    found = _entities(docs.withColumns(key).select(*key, text.alias("text")), F.col("text"))
+    found = stored(found.select(*key, "_known", "_other"), "matches")  # read back, so that no pattern runs again for each word
+    found = stored(found.withColumn("_other", F.filter("_other", lambda s: _apart(s, F.col("_known")))), "entities")
+    place = lambda s: F.struct(s["start"], s["end"], s["kind"])
+    texts = found.dropDuplicates([*key])
+    others = texts.select(*key, F.explode("_other").alias("s")).withColumn("entity", F.xxhash64("s.value"))
+    revealed = others.join(revealed_identifiers(found, docs.select(text.alias("text"))), "entity", "left_semi").groupBy(*key).agg(
+        F.collect_list(place(F.col("s"))).alias("_revealed"))
+    spans = texts.join(revealed, [*key], "left").select(*key, F.array_sort(
+        F.concat(F.transform("_known", place), F.coalesce("_revealed", F.array().cast(revealed.schema["_revealed"].dataType))),
+        lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"])).alias("spans"))
+    return docs.drop("spans").withColumns(key).join(stored(spans, "spans").hint("shuffle_hash"), [*key], "left").drop(*key)
 
 
 def _entities(docs: DataFrame, text: Column) -> DataFrame:
@@ -95,27 +98,28 @@ def _sums(lengths: Column) -> Column:
     return F.flatten(F.transform(chunks, lambda part, i: running(part, total(F.slice(lengths, 1, i * CHUNK)))))
 
 
-def revealing_contexts(marked: DataFrame) -> list[str]:
-    """Words that mostly stand before personal data. marked: (_known, _other, text in lower case)."""
-    span = F.explode(F.concat(F.transform("_known", lambda s: s.withField("known", F.lit(True))), F.transform(
-        F.filter("_other", lambda s: _apart(s, F.col("_known"))), lambda s: s.withField("known", F.lit(False)))))
-    edges = stored(marked.select(span.alias("s")).groupBy(F.col("s.before").alias("context"), F.xxhash64("s.value").alias("entity"), "s.known")
-                   .agg(F.count("*").alias("n")), "contexts")
-    known = edges.where("known").agg(F.sum("n")).first()[0] or 0
-    likely = [r.context for r in edges.where("known and context <> ''").groupBy("context")
-              .agg(F.count("*").alias("entities"), F.sum("n").alias("n"))
-              .where((F.col("entities") >= MIN_ENTITIES) & (F.col("n") >= MIN_SHARE * known)).collect()]
-    if not likely:
-        return []
-    words = marked.select(F.explode(F.split("text", r"\s+")).alias("context")).where(F.col("context").isin(likely))
-    seen = words.groupBy("context").agg(F.count("*").alias("seen"))
-    graph = edges.join(seen, "context").withColumn("sure", F.col("known").cast("double"))
-    for _ in range(ROUNDS):
-        context = graph.groupBy("context").agg((F.sum(F.col("n") * F.col("sure")) / F.first("seen")).alias("confidence"))
-        entity = graph.join(context, "context").groupBy("entity").agg(F.max("confidence").alias("revealed"))
-        graph = stored(graph.join(entity, "entity").withColumn("sure", F.when(F.col("known"), 1.0).otherwise(F.col("revealed"))).drop("revealed"), "graph")
-    context = graph.groupBy("context").agg((F.sum(F.col("n") * F.col("sure")) / F.first("seen")).alias("confidence"))
-    return sorted(r.context for r in context.where(F.col("confidence") >= MIN_CONFIDENCE).collect())
+def revealed_identifiers(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Hashes (entity) of the identifiers that contexts reveal. found: (_known, _other) of each of texts (text).
+
+    A context reveals what follows it once MIN_CONFIDENCE of all its occurrences stand before
+    sure entities, MIN_ENTITIES different ones at least.
+    """
+    links = lambda spans, known: F.transform(spans, lambda s: F.struct(s["before"].alias("before"), s["value"].alias("value"), F.lit(known).alias("known")))
+    span = F.explode(F.concat(links("_known", True), links("_other", False)))
+    edges = found.select(span.alias("s")).where("s.before <> ''").groupBy(
+        F.xxhash64("s.before").alias("context"), F.xxhash64("s.value").alias("entity"), "s.known").agg(F.count("*").alias("n"))
+    words = texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).groupBy(F.xxhash64("word").alias("context")).agg(F.count("*").alias("seen"))
+    graph = stored(edges.join(words, "context"), "contexts")
+    revealed, before = graph.where("false").select("entity"), 0
+    while True:
+        sure = graph.join(revealed.withColumn("revealed", F.lit(True)), "entity", "left").withColumn("sure", F.col("known") | F.col("revealed").isNotNull())
+        contexts = sure.where("sure").groupBy("context").agg(F.count_distinct("entity").alias("entities"), (F.sum("n") / F.first("seen")).alias("confidence")).where(
+            (F.col("entities") >= MIN_ENTITIES) & (F.col("confidence") >= MIN_CONFIDENCE))
+        revealed = stored(graph.where("not known").join(contexts, "context", "left_semi").select("entity").distinct(), "revealed")
+        now = revealed.count()
+        if now == before:
+            return revealed
+        before = now
 
 
 def _luhn(digits: Column) -> Column:

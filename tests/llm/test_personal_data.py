@@ -63,6 +63,15 @@ def test_keys_are_masked_and_reveal_others(spark):
     """Made-up keys. What mostly stands before them then reveals a shorter one."""
     key = lambda i: f"{i:02d}{'0a1b2c3d4e' * 4}"[:40]
     texts = [f'so token = "{key(i)}" it said' for i in range(9)] + ["token = pw12345x and", "x" * 50 + " 12345678901234567890123456789012345", None]
-    got = [r.text for r in redacted(spark.createDataFrame([(t,) for t in texts], "text string")).collect()]
+    got = [r.text for r in redacted(spark.createDataFrame([*enumerate(texts)], "id long, text string")).orderBy("id").collect()]
     assert got[:9] == ['so token = "<secret>" it said'] * 9
     assert got[9:] == ["token = <identifier> and", *texts[10:]]
+
+
+def test_found_identifiers_reveal_others_and_are_masked_everywhere(spark):
+    """Made-up account names. Those behind "contact:" also stand behind "handle", which then reveals one more."""
+    rows = [f"contact: user{i}@example.org is it" for i in range(12)] + [f"contact: acct-{i}4719 is it" for i in range(4)]
+    rows += [f"the handle acct-{i}4719 was used" for i in range(4)] + ["the handle zz-90817 was used", "so acct-34719 and zz-90817 met", "so ab-55123 left"]
+    got = [r.text for r in redacted(spark.createDataFrame([(t,) for t in rows], "text string")).collect()]
+    expected = ["contact: <email> is it"] * 12 + ["contact: <identifier> is it"] * 4 + ["the handle <identifier> was used"] * 5
+    assert sorted(got) == sorted(expected + ["so <identifier> and <identifier> met", rows[-1]])
