@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from functools import cache
 
 from flickpick.llm.personal_data import find_personal_data, personal_data_spans, redacted
 
@@ -18,6 +19,7 @@ def luhn(digits: str) -> bool:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
 
+@cache
 def plain(text: str | None) -> list[tuple]:
     out = []
     for rank, (kind, pattern) in enumerate(PLAIN.items()):
