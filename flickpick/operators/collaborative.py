@@ -43,13 +43,16 @@ BROADCAST_LIMIT_BYTES = 1024 * 1024 * 1024
 # at least this many cells, and at least CELLS_PER_ITEM per item.
 MIN_CELLS_PER_PARTITION = 20_000
 CELLS_PER_ITEM = 2
+PACKED = ["bounds", "items", "values", "by_item"]
 # And at most this many, whatever the number of cores: about 100 MB in one task.
 MAX_CELLS_PER_PARTITION = 4_000_000
 # A fit whose factors still move by more than this in its last pass is reported.
 SETTLED = 1e-3
-# Cap on the dense scores a task holds at once (doubles).
-SCORE_BLOCK_DOUBLES = 16 * 1024 * 1024
-# Rows x columns of the temporaries of one pass chunk: small enough to stay in cache.
+# Cap on the dense scores a task holds at once (doubles): small enough to stay in cache.
+SCORE_BLOCK_DOUBLES = 2 * 1024 * 1024
+# Scores that share one maximum in the search for the best ones.
+TOP_GROUP = 32
+# Rows x columns of the rows that are gathered at once: small enough to stay in cache.
 PASS_CHUNK_DOUBLES = 1024 * 1024
 # Cap on the bytes one reduce group receives when shares are summed; shares
 # totalling less than DIRECT_COLLECT_BYTES go straight to the driver.
@@ -130,44 +133,60 @@ def _user_chunks(bounds: np.ndarray, max_rows: int, max_users: int):
         first = last
 
 
-def _pass_kernel(bc, n_items: int, block: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, q = bc.value
-        width = q.shape[1]
+def _weighted_sums(rows: np.ndarray, index: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each segment of ``index``, the sum of those rows times their weights: one small product per segment."""
+    out = np.zeros((len(bounds) - 1, rows.shape[1]))
+    most = max(1, PASS_CHUNK_DOUBLES // max(1, rows.shape[1]))
+    for k, (start, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
+        for s in range(start, end, most):
+            e = min(end, s + most)
+            out[k] += weights[s:e] @ np.take(rows, index[s:e], axis=0)
+    return out
+
+
+def _packed_cells(cells: DataFrame, item_ids: np.ndarray) -> DataFrame:
+    """Each partition's cells as one row that every pass reads: users' bounds, items' places, values, and the order by item."""
+    ship_package(cells.sparkSession)
+    bc = cells.sparkSession.sparkContext.broadcast(item_ids)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         got = _partition_cells(batches)
         if got is None:
             return
         u, it, r = got
-        idx = np.searchsorted(item_ids, it)
-        bounds = _segments(u)
-        # Y = A_p Q, one row per user of the partition, in cache-sized chunks.
-        y = np.empty((len(bounds) - 1, width))
-        max_rows = max(1, PASS_CHUNK_DOUBLES // max(1, width))
-        for first, last in _user_chunks(bounds, max_rows, 1 << 30):
-            s, e = bounds[first], bounds[last]
-            part = np.take(q, idx[s:e], axis=0)
-            part *= r[s:e, None]
-            y[first:last] = np.add.reduceat(part, bounds[first:last] - s, axis=0)
+        idx = np.searchsorted(bc.value, it).astype(np.int32)
+        arrays = _segments(u), idx, r, np.argsort(idx, kind="stable").astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in arrays], names=PACKED)
+
+    return cells.mapInArrow(pack, ", ".join(f"{name} binary" for name in PACKED))
+
+
+def _pass_kernel(bc, n_items: int, block: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                yield share(*(np.frombuffer(batch.column(k)[row].as_buffer(), kind)
+                              for k, kind in enumerate((np.int64, np.int32, np.float64, np.int32))))
+
+    def share(bounds: np.ndarray, idx: np.ndarray, r: np.ndarray, order: np.ndarray) -> pa.RecordBatch:
+        q = bc.value
+        width = q.shape[1]
+        # Y = A_p Q, one row per user of the partition.
+        y = _weighted_sums(q, idx, r, bounds)
         gram = y.T @ y
         # Z_p = A_p^T Y: the same cells taken in item order.
         owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        order = np.argsort(idx, kind="stable")
         items_sorted = idx[order]
         ib = _segments(items_sorted)
         z = np.zeros((n_items, width))
-        for first, last in _user_chunks(ib, max_rows, 1 << 30):
-            s, e = ib[first], ib[last]
-            sel = order[s:e]
-            part = np.take(y, owner[sel], axis=0)
-            part *= r[sel, None]
-            z[items_sorted[ib[first:last]]] = np.add.reduceat(part, ib[first:last] - s, axis=0)
+        z[items_sorted[ib[:-1]]] = _weighted_sums(y, owner[order], r[order], ib)
         kinds, blocks, data = [1], [0], [gram.tobytes()]
         for b0 in range(0, n_items, block):
             piece = z[b0:b0 + block]
             kinds.append(0)
             blocks.append(b0 // block)
             data.append(piece.tobytes())
-        yield pa.RecordBatch.from_arrays(
+        return pa.RecordBatch.from_arrays(
             [pa.array(kinds, pa.int32()), pa.array(blocks, pa.int64()), pa.array(data, pa.binary())],
             names=["kind", "block", "data"])
     return run
@@ -261,7 +280,7 @@ class SvdModel:
             u, it, r = got
             idx = np.searchsorted(item_ids, it)
             bounds = _segments(u)
-            f = np.add.reduceat(r[:, None] * v[idx], bounds[:-1], axis=0)
+            f = _weighted_sums(v, idx, r, bounds)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(u[bounds[:-1]]),
                  pa.FixedSizeListArray.from_arrays(pa.array(f.reshape(-1)), k).cast(pa.list_(pa.float64()))],
@@ -281,11 +300,14 @@ class SvdModel:
             u, it, r = got
             idx = np.searchsorted(item_ids, it)
             bounds = _segments(u)
-            f = np.add.reduceat(r[:, None] * v[idx], bounds[:-1], axis=0)
+            f = _weighted_sums(v, idx, r, bounds)
             owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            score = np.einsum("ij,ij->i", f[owner], v[idx])
-            yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(it), pa.array(score)],
-                                             names=["user_id", "item_id", "score"])
+            step = max(1, PASS_CHUNK_DOUBLES // v.shape[1])
+            for s in range(0, len(u), step):
+                some = slice(s, s + step)
+                score = np.einsum("ij,ij->i", f[owner[some]], v[idx[some]])
+                yield pa.RecordBatch.from_arrays([pa.array(u[some]), pa.array(it[some]), pa.array(score)],
+                                                 names=["user_id", "item_id", "score"])
 
         return self.cells.mapInArrow(run, "user_id long, item_id long, score double")
 
@@ -327,31 +349,23 @@ class SvdModel:
             for first, last in _user_chunks(bounds, 1 << 62, per_chunk):
                 s, e = bounds[first], bounds[last]
                 local = bounds[first:last + 1] - s
-                f = np.add.reduceat(r[s:e, None] * v[idx[s:e]], local[:-1], axis=0)
+                f = _weighted_sums(v, idx[s:e], r[s:e], local)
                 owner = np.repeat(np.arange(last - first), np.diff(local))
-                seen = (owner, idx[s:e])
                 scores = np.zeros((last - first, n_items))
+                scores[owner, idx[s:e]] = -np.inf
                 users = u[bounds[first:last]]
-                done = 0
-                out = {"model_rank": [], "user_id": [], "rank": [], "item_id": [], "score": []}
+                done, found = 0, []
                 for p in prefixes:
                     scores += f[:, done:p] @ v[:, done:p].T
                     done = p
-                    # Ordering uses scores rounded to 9 decimals, so float noise
-                    # around equal scores (exact zeros included) falls to item_id.
-                    masked = np.round(scores, SCORE_DECIMALS)
-                    masked[seen] = -np.inf
-                    _emit_top(masked, scores, users, item_ids, n, p, out)
-                cols = [pa.array(np.concatenate(out[c]) if out[c] else np.zeros(0, dtype=np.int64))
-                        for c in ("user_id", "rank", "item_id")]
-                score_col = pa.array(np.concatenate(out["score"]) if out["score"] else np.zeros(0))
-                arrays = cols + [score_col]
-                names = ["user_id", "rank", "item_id", "score"]
-                if with_rank:
-                    arrays = [pa.array(np.concatenate(out["model_rank"]).astype(np.int32))] + arrays
-                    names = ["model_rank"] + names
+                    row, column, rank = top_scores(scores, n)
+                    found.append((np.full(len(row), p, np.int32), users[row], rank, item_ids[column], scores[row, column]))
+                arrays = [pa.array(np.concatenate(c)) for c in zip(*found)]
+                names = ["model_rank", "user_id", "rank", "item_id", "score"]
+                if not with_rank:
+                    arrays, names = arrays[1:], names[1:]
                 if explain:
-                    listed = [np.searchsorted(item_ids, items) for items in out["item_id"]]
+                    listed = np.split(column, np.searchsorted(row, np.arange(1, last - first)))
                     because, parts = _largest_parts(v, idx[s:e], r[s:e], local, listed)
                     arrays += [pa.array(item_ids[because]), pa.array(parts)]
                     names += ["because_item_id", "contribution"]
@@ -379,35 +393,34 @@ def _largest_parts(v: np.ndarray, rated: np.ndarray, ratings: np.ndarray, bounds
     return np.concatenate(because), np.concatenate(parts)
 
 
-def _emit_top(masked: np.ndarray, raw: np.ndarray, users: np.ndarray, item_ids: np.ndarray, n: int,
-              prefix: int, out: dict) -> None:
-    """Append each row's top ``n`` finite scores (descending, ties by item id)."""
-    width = masked.shape[1]
-    m = min(n, width)
-    if m == 0:
-        return
-    part = np.argpartition(-masked, m - 1, axis=1)[:, :m] if m < width else \
-        np.tile(np.arange(width), (masked.shape[0], 1))
-    for row in range(masked.shape[0]):
-        cand = part[row]
-        vals = masked[row, cand]
-        # Anything tied with the n-th best must be considered for the id tie-break.
-        cut = vals.min()
-        if np.isfinite(cut):
-            ties = np.flatnonzero(masked[row] == cut)
-            cand = np.union1d(cand, ties)
-            vals = masked[row, cand]
-        keep = np.isfinite(vals)
-        cand, vals = cand[keep], vals[keep]
-        order = np.lexsort((cand, -vals))[:n]
-        cand = cand[order]
-        vals = raw[row, cand]
-        k = len(cand)
-        out["model_rank"].append(np.full(k, prefix, dtype=np.int64))
-        out["user_id"].append(np.full(k, users[row], dtype=np.int64))
-        out["rank"].append(np.arange(1, k + 1, dtype=np.int64))
-        out["item_id"].append(item_ids[cand])
-        out["score"].append(vals)
+def top_scores(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, column, rank) of each row's ``n`` best finite scores, best first.
+
+    Ordering uses scores rounded to 9 decimals, so float noise around equal scores
+    (exact zeros included) falls to the smaller column. Columns are dealt to groups:
+    the n-th best of the groups' maxima bounds the n-th best score from below, so only
+    groups that reach it are looked into.
+    """
+    width = scores.shape[1]
+    groups = max(width // TOP_GROUP, min(width, 4 * n))
+    starts = np.arange(0, width, max(1, groups))
+    most = scores[:, :groups].copy()
+    for s in starts[1:]:
+        part = scores[:, s:s + groups]
+        np.maximum(most[:, :part.shape[1]], part, out=most[:, :part.shape[1]])
+    least = np.partition(most, groups - n, axis=1)[:, groups - n] if groups > n else np.full(len(scores), -np.inf)
+    least = least - 10.0 ** -SCORE_DECIMALS
+    row, group = np.nonzero((most >= least[:, None]) & (most > -np.inf))
+    column = (group[:, None] + starts).ravel()
+    row = np.repeat(row, len(starts))
+    row, column = row[column < width], column[column < width]
+    value = scores[row, column]
+    keep = (value >= least[row]) & (value > -np.inf)
+    row, column, value = row[keep], column[keep], value[keep]
+    order = np.lexsort((column, -np.round(value, SCORE_DECIMALS), row))
+    row, column = row[order], column[order]
+    rank = np.arange(1, len(row) + 1) - np.searchsorted(row, row)
+    return row[rank <= n], column[rank <= n], rank[rank <= n]
 
 
 def load_svd(spark: SparkSession, folder: str, cells: DataFrame) -> SvdModel:
@@ -418,16 +431,16 @@ def load_svd(spark: SparkSession, folder: str, cells: DataFrame) -> SvdModel:
     return SvdModel(factors.column("item_id").to_numpy(), components, values, cells).over(cells)
 
 
-def _image(cells: DataFrame, n_parts: int, item_ids: np.ndarray, q: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``A^T A Q`` and ``Q^T A^T A Q`` for the matrix A of prepared ``cells``, in one Spark job."""
-    spark = cells.sparkSession
+def _image(packed: DataFrame, n_parts: int, q: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``A^T A Q`` and ``Q^T A^T A Q`` for the matrix A of ``packed`` cells, in one Spark job."""
+    spark = packed.sparkSession
     n_items, width = q.shape
     # Small shares go straight to the driver; large ones are summed per item
     # block on the executors first, so the driver receives one block of Q.
     reduce_on_executors = n_parts * n_items * width * 8 > DIRECT_COLLECT_BYTES
     block = max(1, REDUCE_GROUP_BYTES // max(1, n_parts * width * 8)) if reduce_on_executors else n_items
-    bc = spark.sparkContext.broadcast((item_ids, q))
-    shares = cells.mapInArrow(_pass_kernel(bc, n_items, block), "kind int, block long, data binary")
+    bc = spark.sparkContext.broadcast(q)
+    shares = packed.mapInArrow(_pass_kernel(bc, n_items, block), "kind int, block long, data binary")
     if reduce_on_executors:
         shares = shares.groupBy("kind", "block").applyInPandas(_sum_shares, "kind int, block long, data binary")
     table = shares.toArrow()
@@ -487,11 +500,12 @@ def fit_svd(cells: DataFrame, rank: int, seed: int = 42, block_size: int | None
     _check_broadcast(n_items, width, "iterated block")
     ship_package(spark)
     n_parts = cells.rdd.getNumPartitions()
+    packed = _packed_cells(cells, item_ids).persist(StorageLevel.MEMORY_AND_DISK)
     q = orthonormalise(first)
     previous = None
     v = sigma = None
     for step in range(passes + 1):
-        z, gram = _image(cells, n_parts, item_ids, q)
+        z, gram = _image(packed, n_parts, q)
         # Rayleigh-Ritz on the current block: gram = Q^T A^T A Q.
         lam, w = np.linalg.eigh((gram + gram.T) / 2)
         order = np.argsort(lam)[::-1][:rank]
@@ -502,6 +516,7 @@ def fit_svd(cells: DataFrame, rank: int, seed: int = 42, block_size: int | None
         if step == passes or moved < tol:
             break
         q = orthonormalise(z)
+    packed.unpersist()
     if np.isfinite(moved) and moved > SETTLED:
         warnings.warn(f"the rank-{rank} factors still moved by {moved:.1e} in the last of {passes + 1} passes", stacklevel=2)
     return SvdModel(item_ids, v, sigma, cells)
@@ -535,7 +550,7 @@ def update_svd(model: SvdModel, before: DataFrame, after: DataFrame, cells: Data
     for sign, side in zip((-1, 1), sides):
         parts = _sized_parts(spark, side.count(), len(item_ids))
         kept = prepare_cells(side, parts)
-        image += sign * _image(kept, parts, item_ids, v)[0]
+        image += sign * _image(_packed_cells(kept, item_ids), parts, v)[0]
         kept.unpersist()
     scale = np.maximum(np.linalg.norm(image, axis=0), np.finfo(float).tiny)
     return fit_svd(cells, rank, start=(item_ids, np.hstack([v, image / scale])), tol=SETTLED)

@@ -13,8 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from flickpick.functions.columns import SCORE_DECIMALS
-from flickpick.operators.collaborative import SCORE_BLOCK_DOUBLES, SvdModel, _emit_top
+from flickpick.operators.collaborative import SCORE_BLOCK_DOUBLES, SvdModel, top_scores
 from flickpick.session import ship_package
 
 BLOCK_ITEMS = 256
@@ -76,9 +75,7 @@ def item_factor_neighbours(model: SvdModel, n: int = 10) -> DataFrame:
 
 def _lists(ids: np.ndarray, unit: np.ndarray, seeds: np.ndarray, others: np.ndarray, n: int) -> pa.RecordBatch:
     scores = unit[seeds] @ unit[others].T
-    ranked = np.round(scores, SCORE_DECIMALS)
-    ranked[ids[seeds][:, None] == ids[others]] = -np.inf
-    out: dict = {"model_rank": [], "user_id": [], "rank": [], "item_id": [], "score": []}
-    _emit_top(ranked, scores, ids[seeds], ids[others], n, 0, out)
-    columns = [pa.array(np.concatenate(out[c])) for c in ("user_id", "rank", "item_id", "score")]
+    scores[ids[seeds][:, None] == ids[others]] = -np.inf
+    row, column, rank = top_scores(scores, n)
+    columns = [pa.array(c) for c in (ids[seeds][row], rank, ids[others][column], scores[row, column])]
     return pa.RecordBatch.from_arrays(columns, names=["seed_id", "rank", "item_id", "score"])
