@@ -2,9 +2,8 @@
 
 Popularity: a user's list is the first ``n`` items of the global popularity order
 that the user has not rated. A user with ``m`` rated items needs only the top
-``m + n`` popularity ranks, so each user expands to ``m + n`` candidate ranks
-(linear in the data, no cross join), rated ranks are removed by an anti-join, and
-the first ``n`` survivors are kept.
+``m + n`` popularity ranks (linear in the data, no cross join). The ranks of the rated
+items are gathered once per user, and the first ``n`` others are kept.
 
 Random: a seeded hash draws item positions in the candidate universe; rated and
 repeated draws are rejected, which samples uniformly without replacement. Users
@@ -46,20 +45,17 @@ def recommend_from_ranks(pop: DataFrame, seen: DataFrame, n: int = 10,
                          users: DataFrame | None = None) -> DataFrame:
     """Popularity lists from ranked items (item_id, n_ratings, rank) and seen pairs."""
     pop = pop.select("item_id", "n_ratings", F.col("rank").alias("pop_rank"))
-    seen = seen.select("user_id", "item_id")
-    seen_ranked = seen.join(pop.select("item_id", "pop_rank"), "item_id").select("user_id", "pop_rank")
-    per_user = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("_m"))
+    ranked = seen.select("user_id", "item_id").join(pop.select("item_id", "pop_rank"), "item_id", "left")
+    per_user = (ranked.select("user_id", "pop_rank").repartition("user_id").groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("_m"), F.collect_list("pop_rank").alias("_seen")))
     if users is not None:
         per_user = (users.select("user_id").distinct()
                     .join(per_user, "user_id", "left")
-                    .select("user_id", F.coalesce("_m", F.lit(0)).alias("_m")))
-    candidates = per_user.select(
-        "user_id", F.explode(F.sequence(F.lit(1).cast("bigint"), (F.col("_m") + n).cast("bigint")))
-        .alias("pop_rank"))
-    unseen = candidates.join(seen_ranked, ["user_id", "pop_rank"], "left_anti")
-    first = top_n(unseen, ["user_id"], [F.col("pop_rank").asc()], n)
+                    .select("user_id", F.coalesce("_m", F.lit(0)).alias("_m"), F.coalesce("_seen", F.array().cast("array<bigint>")).alias("_seen")))
+    candidates = F.sequence(F.lit(1).cast("bigint"), (F.col("_m") + n).cast("bigint"))
+    first = per_user.select("user_id", F.posexplode(F.slice(F.array_except(candidates, "_seen"), 1, n)).alias("_place", "pop_rank"))
     return (first.join(pop, "pop_rank")
-            .select("user_id", "rank", "item_id", "n_ratings"))
+            .select("user_id", (F.col("_place") + 1).cast("bigint").alias("rank"), "item_id", "n_ratings"))
 
 
 def recommend_random(train: DataFrame, n: int = 10, seed: int = 42,
