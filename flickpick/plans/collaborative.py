@@ -17,10 +17,8 @@ from flickpick.sources.tables import read_movies, read_valid_ratings
 # Candidate ranks of the validation curve.
 SWEEP_RANKS = [5, 10, 20, 30, 40, 50, 60, 70, 80, 100, 120, 150]
 DEFAULT_RANK = 10
-# Passes of the rank-150 fit behind the curve. The curve only needs each
-# rank's top-10 lists; with the 320-column block, 8 passes already gave the
-# exact curve on a 1,162-user sample, and 16 leave a margin for flatter spectra.
-SWEEP_ITERATIONS = 16
+# The curve only needs each rank's top-10 lists, so its fit may stop at this movement of the factors.
+SWEEP_TOLERANCE = 1e-5
 
 
 def fit_cf(ratings: DataFrame, rank: int = DEFAULT_RANK, seed: int = 42) -> SvdModel:
@@ -80,7 +78,7 @@ def sweep_model(train: DataFrame, test: DataFrame, ranks: list[int] = SWEEP_RANK
     """
     cells = rating_matrix(train, duplicates="mean").select("user_id", "item_id", "rating")
     model = fit_svd(cells, max(ranks), seed=seed,
-                    iterations=SWEEP_ITERATIONS if iterations is None else iterations)
+                    iterations=iterations, tol=SWEEP_TOLERANCE)
     usable = sorted({min(r, model.rank) for r in ranks})
     recs = model.recommend(k, ranks=usable).withColumnRenamed("model_rank", "rank_k").drop("rank")
     per_user = user_metrics(recs, test, train, k=k, group=["rank_k"], group_values=[(r,) for r in usable])

@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from flickpick.operators import collaborative
 from flickpick.operators.collaborative import fit_svd
 from flickpick.plans import collaborative as cf
 from flickpick.sources.tables import read_valid_ratings
@@ -119,3 +120,31 @@ def test_rank_sweep_matches_numpy(spark, sf0001):
         assert abs(curve.loc[k, "precision"] - np.mean(hits)) < 1e-12
     best = curve[curve.is_best].index.tolist()
     assert best == [curve.precision.idxmax()] or len(best) == 1
+
+
+def test_a_fit_passes_over_few_columns_and_packs_small_pieces(spark, sf0001, monkeypatch):
+    widths, image = [], collaborative._image
+
+    def counted(cells, item_ids, n_tasks, q):
+        widths.append(q.shape[1])
+        return image(cells, item_ids, n_tasks, q)
+
+    monkeypatch.setattr(collaborative, "_image", counted)
+    model = cf.fit_cf(read_valid_ratings(spark, sf0001), 10)
+    _, _, a = dense_matrix(sf0001)
+    assert np.allclose(model.singular_values, exact_scores(a, 10)[0], rtol=1e-6)
+    assert sum(widths) <= 500
+
+
+def test_packed_pieces_keep_users_whole(monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(collaborative, "PACKED_CELLS", 7)
+    users = [5] * 3 + [2] * 9 + [8, 1, 1, 1, 4, 4]
+    items = list(range(100, 100 + len(users)))
+    batches = [pa.RecordBatch.from_arrays([pa.array(users[k:k + 2]), pa.array(items[k:k + 2]), pa.array([1.0] * len(users[k:k + 2]))],
+                                          names=["user_id", "item_id", "rating"]) for k in range(0, len(users), 2)]
+    pieces = list(collaborative._user_rows(collaborative._pack(iter(batches))))
+    assert len(pieces) > 1
+    assert [u for p in pieces for u in p.users] == [5, 2, 8, 1, 4]
+    assert [i for p in pieces for i in p.items[p.codes]] == items
