@@ -69,42 +69,36 @@ def recommend_random(train: DataFrame, n: int = 10, seed: int = 42,
     # One number reaches the driver: the size of the universe the draws index.
     size = universe.count()
     seen = seen_items(train)
-    per_user = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("_m"))
+    per_user = (seen.join(universe, "item_id").select("user_id", "pos").repartition("user_id").groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("_m"), F.collect_list("pos").alias("_seen")))
     if users is not None:
         per_user = (users.select("user_id").distinct().join(per_user, "user_id", "left")
-                    .select("user_id", F.coalesce("_m", F.lit(0)).alias("_m")))
-    per_user = per_user.withColumn("_size", F.lit(size).cast("bigint"))
-    avail = F.col("_size") - F.col("_m")
+                    .select("user_id", F.coalesce("_m", F.lit(0)).alias("_m"),
+                            F.coalesce("_seen", F.array().cast("array<bigint>")).alias("_seen")))
+    n_items = F.lit(size).cast("bigint")
+    avail = n_items - F.col("_m")
     # Enough draws that falling short is vanishingly rare: the expected number of
     # draws for n accepts, plus a wide margin; capped so a user who has seen
     # almost everything is handled by enumeration instead.
     want = F.least(F.lit(n), avail)
-    expected = want * F.col("_size") / F.greatest(avail, F.lit(1))
+    expected = want * n_items / F.greatest(avail, F.lit(1))
     draws = F.ceil(expected + confidence_sigmas * F.sqrt(expected) + 2 * n).cast("bigint")
-    plan = per_user.select("user_id", "_m", "_size", F.when(avail > 0, draws).otherwise(0).alias("_draws"))
-    drawn = plan.where(F.col("_draws") > 0).select(
-        "user_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_draws"))).alias("_j"),
-        "_size")
-    drawn = drawn.select(
-        "user_id", "_j",
-        (F.pmod(F.xxhash64(F.lit(seed), F.col("user_id"), F.col("_j")), F.col("_size")) + 1).alias("pos"))
-    drawn = drawn.join(universe, "pos").select("user_id", "_j", "item_id")
-    accepted = drawn.join(seen, ["user_id", "item_id"], "left_anti")
-    firsts = accepted.groupBy("user_id", "item_id").agg(F.min("_j").alias("_j"))
-    picked = top_n(firsts, ["user_id"], [F.col("_j").asc()], n)
+    drawn = F.transform(F.sequence(F.lit(1).cast("bigint"), draws),
+                        lambda j: F.pmod(F.xxhash64(F.lit(seed), F.col("user_id"), j), n_items) + 1)
+    # The first draws that are neither rated nor repeated, in order.
+    accepted = F.when(avail > 0, F.slice(F.array_except(drawn, "_seen"), 1, n)).otherwise(F.array().cast("array<bigint>"))
+    lists = per_user.select("user_id", want.alias("_want"), accepted.alias("_list")).persist()
+    picked = (lists.select("user_id", F.posexplode("_list").alias("_place", "pos")).join(universe, "pos")
+              .select("user_id", (F.col("_place") + 1).cast("bigint").alias("rank"), "item_id"))
 
     # Users still short: fill from the rest of their unseen items in hash order.
-    got = picked.groupBy("user_id").agg(F.count(F.lit(1)).alias("_got"))
-    short = (plan.join(got, "user_id", "left")
-             .where((F.coalesce("_got", F.lit(0)) < F.least(F.lit(n), F.col("_size") - F.col("_m"))))
-             .select("user_id", F.coalesce("_got", F.lit(0)).alias("_got"), "_size"))
-    every = short.select("user_id", "_got",
-                         F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_size"))).alias("pos"))
-    rest = (every.join(universe, "pos")
+    short = lists.where(F.size("_list") < F.col("_want"))
+    rest = (short.select("user_id", F.size("_list").alias("_got"),
+                         F.explode(F.array_except(F.sequence(F.lit(1).cast("bigint"), n_items), "_list")).alias("pos"))
+            .join(universe, "pos")
             .join(seen, ["user_id", "item_id"], "left_anti")
-            .join(picked.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
             .withColumn("_h", F.xxhash64(F.lit(seed), F.lit("fill"), F.col("user_id"), F.col("item_id"))))
     fill = top_n(rest, ["user_id"], [F.col("_h").asc(), F.col("item_id").asc()], n, rank="_fr")
     fill = (fill.where(F.col("_fr") <= n - F.col("_got"))
             .select("user_id", (F.col("_got") + F.col("_fr")).cast("bigint").alias("rank"), "item_id"))
-    return picked.select("user_id", "rank", "item_id").unionByName(fill)
+    return picked.unionByName(fill)
