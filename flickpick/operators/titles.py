@@ -44,6 +44,8 @@ def closest_titles(asked: DataFrame, movies: DataFrame) -> DataFrame:
     right = texts.select("text", F.pmod(F.xxhash64("text"), F.lit(asked_blocks)).alias("asked_block"),
                          _each(title_blocks).alias("title_block"))
     key = ["title_block", "asked_block"]
+    # The blocks are small and slow to compare: without a number of their own, Spark would put many in one task.
+    left, right = (side.repartition(title_blocks * asked_blocks, *key) for side in (left, right))
     found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(_closest, "text string, distance int, item_id long, suggestion string")
     best = found.groupBy("text").agg(F.min(F.struct("distance", "item_id", "suggestion")).alias("best"))
     return same.unionByName(wanted.join(best, "text").select("title", "best.item_id", "best.suggestion", "best.distance"))
@@ -89,33 +91,39 @@ def least_distances(asked: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return np.maximum(longer - common[0], np.ceil((longer - 1 - common[1]) / 2)).astype(np.int16)
 
 
-def edit_distances(text: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Insertions, deletions and replacements between text and each row of codes.
+def edit_distances(text: np.ndarray, columns: np.ndarray, lengths: np.ndarray, some: np.ndarray,
+                   n_letters: int) -> np.ndarray:
+    """Insertions, deletions and replacements between text and ``some`` of the titles.
 
+    Row k of ``columns`` holds the k-th character of each title. Characters are numbers below
+    ``n_letters``, and -1 stands behind a title's end.
     Bit k of ``up`` and ``down`` says whether the distance rises or falls from the first k to the
-    first k + 1 characters of text (Myers, 1999), for all rows at once. Texts of more than 64
-    characters need Python's own integers.
+    first k + 1 characters of text (Myers, 1999), for all titles at once, the longest ones first, so
+    that each leaves at its end. Texts of more than 64 characters need Python's own integers.
     """
     if not len(text):
-        return lengths
+        return lengths[some]
     kind = np.uint64 if len(text) <= 64 else object
     number = (lambda n: np.uint64(n)) if kind is np.uint64 else int
-    full, top, one = number((1 << len(text)) - 1), number(1 << (len(text) - 1)), number(1)
-    letters, letter_of = np.unique(text, return_inverse=True)
-    places = np.array([sum(1 << int(k) for k in np.flatnonzero(letter_of == n)) for n in range(len(letters))] + [0], dtype=kind)
-    codes = codes[:, :lengths.max(initial=0)]
-    at = np.minimum(np.searchsorted(letters, codes), len(letters) - 1)
-    at[letters[at] != codes] = len(letters)
-    up, down = np.full(len(codes), full, dtype=kind), np.full(len(codes), number(0), dtype=kind)
-    distance = np.full(len(codes), len(text))
-    for step, column in enumerate(at.T):
-        same = places[column]
+    full, last, one = number((1 << len(text)) - 1), number(len(text) - 1), number(1)
+    places = np.full(n_letters, number(0), dtype=kind)
+    for k, letter in enumerate(text.tolist()):
+        places[letter] |= number(1 << k)
+    order = np.argsort(-lengths[some], kind="stable")
+    titles = some[order]
+    going = np.searchsorted(-lengths[titles], -np.arange(lengths[some].max(initial=0)))
+    up, down = np.full(len(titles), full, dtype=kind), np.full(len(titles), number(0), dtype=kind)
+    distance = np.full(len(titles), len(text))
+    for column, n in zip(columns, going.tolist()):
+        same, up, down = places[column[titles[:n]]], up[:n], down[:n]
         level = ((((same & up) + up) & full) ^ up) | same
         rise, fall = down | (full & ~(level | up)), up & level
-        distance += np.where(step < lengths, ((rise & top) != 0).astype(int) - ((fall & top) != 0), 0)
+        distance[:n] += ((rise >> last) & one).astype(np.int64) - ((fall >> last) & one).astype(np.int64)
         rise, fall, both = ((rise << one) | one) & full, (fall << one) & full, same | down
         up, down = fall | (full & ~(both | rise)), rise & both
-    return distance
+    out = np.empty_like(distance)
+    out[order] = distance
+    return out
 
 
 def _closest(titles: pa.Table, asked: pa.Table) -> pa.Table:
@@ -125,17 +133,22 @@ def _closest(titles: pa.Table, asked: pa.Table) -> pa.Table:
     if titles.num_rows and asked.num_rows:
         codes, lengths = _codes(titles.column("text").to_pylist())
         wanted, sizes = _codes(asked.column("text").to_pylist())
+        letters = np.unique(np.concatenate([codes[codes >= 0], wanted[wanted >= 0]]))
+        columns = np.where(codes >= 0, np.searchsorted(letters, codes), -1).T.astype(np.int32, order="C")
         ids, names_of = titles.column("item_id").to_numpy(), titles.column("title")
         for text, own, size, bounds in zip(asked.column("text").to_pylist(), wanted, sizes, least_distances(wanted, codes)):
             order = np.argsort(bounds, kind="stable")
             best, done, batch = (np.inf, 0, 0), 0, FIRST_BATCH
             while done < len(order) and bounds[order[done]] <= best[0]:
                 some = order[done:done + batch]
-                some = some[bounds[some] <= best[0]]
-                distances = edit_distances(own[:size], codes[some], lengths[some])
+                # At the same distance only a smaller id is better.
+                some = some[(bounds[some] < best[0]) | ((bounds[some] == best[0]) & (ids[some] < best[1]))]
+                done, batch = done + batch, 8 * batch
+                if not len(some):
+                    continue
+                distances = edit_distances(np.searchsorted(letters, own[:size]), columns, lengths, some, len(letters))
                 first = np.lexsort((ids[some], distances))[0]
                 best = min(best, (int(distances[first]), int(ids[some[first]]), int(some[first])))
-                done, batch = done + batch, 2 * batch
             found.append((text, best[0], best[1], names_of[best[2]].as_py()))
     columns = zip(*found) if found else ((),) * 4
     return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.int64(), pa.string()))], names=names)

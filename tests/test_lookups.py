@@ -117,3 +117,20 @@ def test_cold_requests_and_missing_titles(spark, sf0001):
     missing = Counter(t for t in requests.title if t is not None and t not in known)
     suggested = suggest_titles(spark, sf0001).toPandas()
     assert dict(zip(suggested.title, suggested.n_requests)) == missing and set(suggested.suggestion) <= known
+
+
+def test_titles_that_cannot_win_a_tie_are_not_compared(monkeypatch):
+    import pyarrow as pa
+
+    compared, distances = [], titles.edit_distances
+
+    def counted(*args):
+        found = distances(*args)
+        compared.append(len(found))
+        return found
+
+    monkeypatch.setattr(titles, "edit_distances", counted)
+    known = pa.table({"text": [chr(0x4E00 + k) * 3 for k in range(500)], "item_id": list(range(500)), "title": [str(k) for k in range(500)]})
+    found = titles._closest(known, pa.table({"text": ["zzz"]})).to_pylist()
+    assert found == [{"text": "zzz", "distance": 3, "item_id": 0, "suggestion": "0"}]
+    assert sum(compared) <= 50
