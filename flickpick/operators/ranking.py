@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flickpick.session import spread
+
 
 def top_n(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], n: int,
           rank: str = "rank") -> DataFrame:
@@ -39,19 +41,22 @@ def attach_titles(recs: DataFrame, movies: DataFrame, order: str = "score",
 
 
 def blend(primary: DataFrame, secondary: DataFrame, take: tuple[int, int] = (7, 5), n: int = 10,
-          key: str = "request_id", sources: tuple[str, str] = ("primary", "secondary")) -> DataFrame:
+          key: str = "request_id", sources: tuple[str, str] = ("primary", "secondary"),
+          n_keys: int = 0) -> DataFrame:
     """First ``take[0]`` of the primary list, then ``take[1]`` of the secondary.
 
     Only the first occurrence of each title is kept (exact text; every null title
     counts as distinct), the result is cut to ``n`` and nothing is back-filled.
     Inputs have columns (key, rank, item_id, title); the output adds ``source``.
+    ``n_keys``, the number of lists if known, keeps a task's share of them small.
     """
     cols = [key, "rank", "item_id", "title"]
     first = (primary.where(F.col("rank") <= take[0]).select(*cols)
              .withColumn("_prio", F.lit(0)).withColumn("source", F.lit(sources[0])))
     second = (secondary.where(F.col("rank") <= take[1]).select(*cols)
               .withColumn("_prio", F.lit(1)).withColumn("source", F.lit(sources[1])))
-    both = first.unionByName(second)
+    # Both steps below work on whole keys, so rows are moved once.
+    both = spread(first.unionByName(second), n_keys * sum(take), key)
     # A null title never equals another title, so it gets a key of its own.
     dedupe_key = F.coalesce(F.concat(F.lit("t:"), F.col("title")),
                             F.concat(F.lit("n:"), F.col("_prio").cast("string"), F.lit(":"),

@@ -262,4 +262,4 @@ def blend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     primary = requests.select("request_id", "user_id").join(pop, "user_id").select(
         "request_id", "rank", "item_id", "title")
     secondary = similar_items(spark, data_dir).select("request_id", "rank", "item_id", "title")
-    return blend(primary, secondary, (7, 5), 10, sources=("primary", "secondary"))
+    return blend(primary, secondary, (7, 5), 10, sources=("primary", "secondary"), n_keys=requests.count())
