@@ -31,7 +31,7 @@ def recommend_popular(train: DataFrame, n: int = 10, users: DataFrame | None = N
     of ``train``; users without any rated item get the plain top ``n``.
     """
     pop = popularity if popularity is not None else item_popularity(train)
-    return recommend_from_ranks(pop, seen_items(train), n, users)
+    return recommend_from_ranks(pop, train, n, users)
 
 
 def recommend_from_counts(counts: DataFrame, seen: DataFrame, n: int = 10,
@@ -44,13 +44,17 @@ def recommend_from_counts(counts: DataFrame, seen: DataFrame, n: int = 10,
 
 def recommend_from_ranks(pop: DataFrame, seen: DataFrame, n: int = 10,
                          users: DataFrame | None = None) -> DataFrame:
-    """Popularity lists from ranked items (item_id, n_ratings, rank) and seen pairs."""
+    """Popularity lists from ranked items (item_id, n_ratings, rank) and seen pairs, which may repeat.
+
+    Repeats fall away where a user's ranks are gathered, so pairs are moved once.
+    """
     pop = pop.select("item_id", "n_ratings", F.col("rank").alias("pop_rank"))
-    ranked = seen.select("user_id", "item_id").join(pop.select("item_id", "pop_rank"), "item_id", "left")
+    # Ranks are two numbers per item, so they go to the pairs, which only move to be gathered.
+    ranked = seen.select("user_id", "item_id").join(F.broadcast(pop.select("item_id", "pop_rank")), "item_id", "left")
     # There are at most as many pairs as ratings, which the popularity table has the number of.
     n_pairs = pop.agg(F.sum("n_ratings")).first()[0] or 0
     per_user = (spread(ranked.select("user_id", "pop_rank"), n_pairs, "user_id").groupBy("user_id")
-                .agg(F.count(F.lit(1)).alias("_m"), F.collect_list("pop_rank").alias("_seen")))
+                .agg(F.collect_set("pop_rank").alias("_seen")).select("user_id", F.size("_seen").alias("_m"), "_seen"))
     if users is not None:
         per_user = (users.select("user_id").distinct()
                     .join(per_user, "user_id", "left")

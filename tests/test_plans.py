@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from flickpick.operators.interactions import item_counts
@@ -29,6 +31,12 @@ def test_relational_jobs_stay_in_the_jvm(spark, sf0001, job):
     assert not [node for node in PYTHON_NODES if node in plan]
 
 
+def test_popularity_lists_move_rated_pairs_once(spark, sf0001):
+    plan = _plan(baselines.popularity_recommendations(spark, sf0001))
+    moves = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert any("user_id" in m for m in moves) and not any("item_id" in m for m in moves)
+
+
 def test_popularity_scan_is_pruned_and_filtered(spark, sf0001):
     text = _plan(item_counts(read_valid_ratings(spark, sf0001)))  # ranks are taken from a checkpoint of these counts
     assert "ReadSchema: struct<item_id:bigint,rating:int>" in text
